@@ -1,0 +1,43 @@
+"""Per-task frequent-item summaries (Misra-Gries), run inside ``mapInArrow``.
+
+Each task keeps at most ``capacity`` counters. A batch's exact counts are
+merged into the counters; when more than ``capacity`` remain, the
+(capacity+1)-th largest count is subtracted from all and non-positive ones
+are dropped. The kept counts never exceed the true counts, and undercount by
+at most (items seen) / (capacity + 1). Summing the summaries of all tasks
+therefore undercounts by at most T / (capacity + 1) for a total of T items.
+
+This module is self-contained so it can be shipped to executors by value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+
+SUMMARY_SCHEMA = "item string, n long, is_total boolean"
+
+
+def summarize(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Summarise the first column's items; also emit one row with the item total."""
+    summary = pd.Series(dtype="int64")
+    total = 0
+    for batch in batches:
+        items = batch.column(0).to_pandas()
+        items = items[items.notna()]
+        total += len(items)
+        if items.empty:
+            continue
+        summary = summary.add(items.value_counts(sort=False), fill_value=0).astype("int64")
+        if len(summary) > capacity:
+            cut = int(summary.nlargest(capacity + 1).iloc[-1])
+            summary = summary - cut
+            summary = summary[summary > 0]
+    names = [str(x) for x in summary.index] + [None]
+    counts = [int(x) for x in summary.to_numpy()] + [total]
+    flags = [False] * len(summary) + [True]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(names, pa.string()), pa.array(counts, pa.int64()), pa.array(flags, pa.bool_())],
+        names=["item", "n", "is_total"])
