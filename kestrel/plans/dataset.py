@@ -12,3 +12,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def table_file(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_source(data_dir: str, name: str) -> str:
+    """A path the file stream source accepts for one table file.
+
+    The stream source wants a folder or a glob; a one-character class in the
+    extension turns the single file into a glob that matches only itself.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
