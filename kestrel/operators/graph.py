@@ -83,14 +83,18 @@ def dangling_nodes(pages_ids: DataFrame) -> DataFrame:
     return pages_ids.where(F.size("links") == 0).select("id", "name")
 
 
-def transition_matrix(real_edges: DataFrame, degree: str = "real") -> DataFrame:
+def transition_matrix(real_edges: DataFrame, degree: str = "real",
+                      num_partitions: int | None = None) -> DataFrame:
     """Sparse matrix (src, dst, weight): links src->dst divided by src's out-degree.
 
     ``degree='real'`` divides by the count of links to pages (each column
     sums to 1); ``degree='raw'`` by the full list length, ghosts included.
-    The result is hash-partitioned by ``src``, the key of the product's join.
+    The result is hash-partitioned by ``src`` into a fixed number of
+    partitions, so once materialised, the rank loop's join on ``src`` reuses
+    that layout and never shuffles the matrix again.
     """
-    by_src = real_edges.repartition("src")
+    n = num_partitions or int(real_edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_src = real_edges.repartition(n, "src")
     pairs = by_src.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"),
                                               F.first("raw_degree").alias("raw_degree"))
     if degree == "real":

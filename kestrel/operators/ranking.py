@@ -17,8 +17,8 @@ The four recurrences differ only in their tables and scalars:
   open       pages plus ghosts, weights over the full list, no dangling share;
              teleport (1-d)/N with N the page count
 
-Each step is a join of the matrix (hash-partitioned by src and materialised
-once) with the rank vector, a partial-then-final sum per dst, and a join back
+Each step is a join of the matrix (stored once as a table bucketed and
+sorted by src, so it is never shuffled again) with the rank vector, a partial-then-final sum per dst, and a join back
 to the nodes. The new vector is materialised every step (checkpoint, or a
 written table when a state folder is kept), so the plan never grows with the
 step count. Scalars (D) travel as one-row broadcast frames, never through the
@@ -34,7 +34,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import cut_lineage
+from kestrel.session import cut_lineage, new_run_dir
+from kestrel.sources.tables import write_bucketed_table
 
 # Largest rank vector (rows) shipped whole to every task by the 'row' strategy.
 MAX_BROADCAST_VECTOR_ROWS = 20_000_000
@@ -161,10 +162,13 @@ def rank_loop(nodes: DataFrame, matrix: DataFrame, rec: Recurrence, iterations:
     completed step. With ``tolerance`` it stops early once the L1 change of a
     step falls below it (``iterations`` is then the step limit).
     """
+    spark = nodes.sparkSession
     n_nodes = None
     if strategy == "row":
         n_nodes = nodes.count()
-    matrix = cut_lineage(matrix)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    matrix_dir = f"{state.path}/matrix" if state else new_run_dir(spark, "rank-matrix")
+    matrix = write_bucketed_table(matrix, matrix_dir, "src", buckets)
     step = state.last_step() if state else 0
     if step > 0:
         ranks = state.load(step)

@@ -432,7 +432,7 @@ def rank_stored_graph(spark: SparkSession, folder: str, iterations: int = 10,
     nodes = vertices.join(dangling, "id", "left").select(
         "id", F.col("is_dangling").isNotNull().alias("dangling"))
     matrix = read_table(spark, folder, "matrix").select(
-        F.col("col").alias("src"), F.col("row").alias("dst"), "weight").repartition("src")
+        F.col("col").alias("src"), F.col("row").alias("dst"), "weight")
     n = vertices.count()
     if n == 0:
         return spark.createDataFrame([], "id long, rank double, dangling boolean")

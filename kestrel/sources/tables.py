@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,3 +45,18 @@ def write_predictions(predictions: DataFrame, path: str, single_file: bool = Fal
     if single_file:
         out = out.coalesce(1)
     out.write.mode("overwrite").option("header", "false").csv(path)
+
+
+def write_bucketed_table(df: DataFrame, path: str, key: str, num_buckets: int) -> DataFrame:
+    """Store ``df`` at ``path`` bucketed and sorted by ``key``; return the registered table.
+
+    Joins on ``key`` against the returned table reuse its bucket layout, so
+    the stored side is never shuffled again (only the other side is). Callers
+    that hash-partition ``df`` by ``key`` into ``num_buckets`` partitions first
+    get exactly one file per bucket. The table is registered in the session
+    catalog under a unique name, as an external table at ``path``.
+    """
+    name = f"kestrel_{uuid.uuid4().hex}"
+    (df.write.mode("overwrite").bucketBy(num_buckets, key).sortBy(key)
+     .option("path", path).saveAsTable(name))
+    return df.sparkSession.table(name)
