@@ -155,12 +155,15 @@ class RankState:
 def rank_loop(nodes: DataFrame, matrix: DataFrame, rec: Recurrence, iterations: int = 10,
               strategy: str = "column", state: RankState | None = None,
               tolerance: float | None = None,
-              on_step: Callable[[int, DataFrame], None] | None = None) -> tuple[DataFrame, int]:
+              on_step: Callable[[int, DataFrame], None] | None = None,
+              trace: list[tuple[int, float, float]] | None = None) -> tuple[DataFrame, int]:
     """Run the recurrence; returns (ranks, completed steps).
 
     With ``state`` the loop resumes from the last stored step and stores every
     completed step. With ``tolerance`` it stops early once the L1 change of a
-    step falls below it (``iterations`` is then the step limit).
+    step falls below it (``iterations`` is then the step limit). A ``trace``
+    list receives (step, L1 change, total rank) after every step: two scalars
+    from one aggregate over the old and new vectors.
     """
     spark = nodes.sparkSession
     n_nodes = None
@@ -180,11 +183,14 @@ def rank_loop(nodes: DataFrame, matrix: DataFrame, rec: Recurrence, iterations:
         new = state.save(new, step) if state else cut_lineage(new)
         if on_step:
             on_step(step, new)
-        if tolerance is not None:
-            change = (new.alias("a").join(ranks.alias("b"), "id")
-                      .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
+        if tolerance is not None or trace is not None:
+            change, total = (new.alias("a").join(ranks.alias("b"), "id")
+                             .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))),
+                                  F.sum("a.rank")).first())
+            if trace is not None:
+                trace.append((step, float(change or 0.0), float(total or 0.0)))
             ranks = new
-            if change is not None and change < tolerance:
+            if tolerance is not None and change is not None and change < tolerance:
                 break
         else:
             ranks = new

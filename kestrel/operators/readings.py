@@ -196,3 +196,30 @@ def series_report_lines(series: DataFrame) -> DataFrame:
 
     body = F.array_join(F.transform(F.array_sort("series"), element), ",")
     return series.select(F.concat(F.col("station"), F.lit("\t["), body, F.lit("]")).alias("line"))
+
+
+_NO_DAY = 2 ** 31 - 1
+
+
+def station_extremes(readings: DataFrame) -> DataFrame:
+    """Per station and year: the highest TMAX and lowest TMIN with the day each occurred.
+
+    Ties go to the earliest day; a value without a parseable date is chosen
+    only when no dated value ties with it. One pass, with partial aggregation.
+    """
+    day = F.coalesce(F.unix_date("obs_date"), F.lit(_NO_DAY))
+    hot = F.max(F.when(F.col("element") == "TMAX",
+                       F.struct(F.col("value").alias("v"), (-day).alias("d"))))
+    cold = F.min(F.when(F.col("element") == "TMIN",
+                        F.struct(F.col("value").alias("v"), day.alias("d"))))
+
+    def as_date(d: Column) -> Column:
+        return F.when(d != F.lit(_NO_DAY), F.date_from_unix_date(d))
+
+    return (
+        filter_readings(readings).where(F.col("year").isNotNull())
+        .groupBy("station", "year").agg(hot.alias("hot"), cold.alias("cold"))
+        .select("station", "year",
+                F.col("hot.v").alias("max_tmax"), as_date(-F.col("hot.d")).alias("max_tmax_date"),
+                F.col("cold.v").alias("min_tmin"), as_date(F.col("cold.d")).alias("min_tmin_date"))
+    )

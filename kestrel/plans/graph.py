@@ -140,7 +140,8 @@ class PageGraph:
 
     def ranks(self, profile: str = "standard", iterations: int = 10, damping: float = 0.85,
               strategy: str = "column", state: rk.RankState | None = None,
-              tolerance: float | None = None) -> tuple[DataFrame, DataFrame, int]:
+              tolerance: float | None = None,
+              trace: list | None = None) -> tuple[DataFrame, DataFrame, int]:
         """(ranks (id, rank, dangling), names (id, name), steps) for one profile."""
         n = self.n_pages
         if n == 0:
@@ -161,7 +162,8 @@ class PageGraph:
             rec = rk.open_teleport(n, damping)
         else:
             raise ValueError(f"unknown profile {profile!r}: use one of {PROFILES}")
-        ranks, steps = rk.rank_loop(nodes, matrix, rec, iterations, strategy, state, tolerance)
+        ranks, steps = rk.rank_loop(nodes, matrix, rec, iterations, strategy, state, tolerance,
+                                    trace=trace)
         return ranks, names.select("id", "name"), steps
 
     def _open_graph(self) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -347,6 +349,18 @@ def pagerank_to_tolerance(spark: SparkSession, data_dir: str, tolerance: float =
     return ranks.join(names, "id").select("name", "rank", F.lit(steps).cast("int").alias("n_steps"))
 
 
+def pagerank_convergence_trace(spark: SparkSession, data_dir: str, iterations: int = 10,
+                               profile: str = "standard") -> DataFrame:
+    """Per step of the rank loop: the L1 change of the vector and its total rank.
+
+    Shows how far ten steps are from convergence on a given dump, and whether
+    a profile conserves rank mass. One small row per step.
+    """
+    trace: list = []
+    page_graph(spark, data_dir).ranks(profile, iterations, trace=trace)
+    return spark.createDataFrame(trace, "step int, l1_change double, total double")
+
+
 # ---- end-to-end ranking jobs ---------------------------------------------------------
 
 def _ranking_job(spark: SparkSession, data_dir: str, profile: str, k: int, iterations: int,

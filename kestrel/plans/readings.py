@@ -249,3 +249,27 @@ SELECT station, element, count(*) AS n_rows, count(value) AS n_values,
 FROM ({_TYPED_READINGS_SQL}) t
 GROUP BY station, element
 """
+
+
+def station_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest TMAX and lowest TMIN per station and year, with their days."""
+    return ops.station_extremes(typed_readings(spark, data_dir))
+
+
+STATION_EXTREMES_SQL = f"""
+WITH t AS (
+  SELECT * FROM ({_TYPED_READINGS_SQL}) r
+  WHERE element IN ('TMIN', 'TMAX') AND value IS NOT NULL AND year IS NOT NULL),
+m AS (
+  SELECT station, year,
+         max(value) FILTER (WHERE element = 'TMAX') AS max_tmax,
+         min(value) FILTER (WHERE element = 'TMIN') AS min_tmin
+  FROM t GROUP BY station, year)
+SELECT m.station, m.year, m.max_tmax,
+       (SELECT min(obs_date) FROM t WHERE t.station = m.station AND t.year = m.year
+          AND t.element = 'TMAX' AND t.value = m.max_tmax) AS max_tmax_date,
+       m.min_tmin,
+       (SELECT min(obs_date) FROM t WHERE t.station = m.station AND t.year = m.year
+          AND t.element = 'TMIN' AND t.value = m.min_tmin) AS min_tmin_date
+FROM m
+"""

@@ -127,3 +127,10 @@ def test_training_then_prediction(spark, sf001):
     assert len(csv) == len(rows) and all(r[0].startswith("S") for r in csv)
     with pytest.raises(ValueError):
         jobs.run_classification(spark, "evaluate", sf001, f"{out}/model", f"{out}/x")
+
+
+def test_feature_importance(spark, sf001):
+    rows = jobs.forest_feature_importance(spark, sf001, num_trees=20).collect()
+    assert [r.slot for r in rows] == list(range(1, 20))
+    assert sum(r.importance for r in rows) == pytest.approx(1.0)
+    assert rows[12].importance == 0.0

@@ -221,3 +221,12 @@ def test_matrix_job_strategies_agree(spark, sf001):
         assert row[k] == pytest.approx(col[k], rel=1e-12)
     with pytest.raises(ValueError):
         jobs.pagerank_matrix_job(spark, sf001, "diagonal")
+
+
+def test_convergence_trace(spark, sf001):
+    rows = [tuple(r) for r in jobs.pagerank_convergence_trace(spark, sf001).collect()]
+    assert [r[0] for r in rows] == list(range(1, 11))
+    assert all(r[2] == pytest.approx(1.0, abs=1e-9) for r in rows)
+    assert rows[-1][1] < rows[0][1]
+    ranks = {r.name: r.rank for r in jobs.pagerank_to_tolerance(spark, sf001, tolerance=rows[4][1] * 1.0001).collect()}
+    assert len(ranks) > 0

@@ -23,6 +23,7 @@ SQL_CASES = [
     ("duplicate_readings", jobs.duplicate_readings, jobs.DUPLICATE_READINGS_SQL),
     ("late_readings_by_file", jobs.late_readings_by_file, jobs.LATE_READINGS_BY_FILE_SQL),
     ("station_element_profile", jobs.station_element_profile, jobs.STATION_ELEMENT_PROFILE_SQL),
+    ("station_extremes", jobs.station_extremes, jobs.STATION_EXTREMES_SQL),
 ]
 
 
@@ -117,3 +118,14 @@ def test_strict_mode_fails_on_bad_rows(spark, fixture_readings):
     raw = spark.createDataFrame(rows, RAW_WITH_FILE)
     with pytest.raises(Exception):
         type_readings(raw, strict=True).collect()
+
+
+def test_extremes_break_ties_by_earliest_day(spark):
+    rows = [("S1", "18870105", "TMAX", "30"), ("S1", "18870102", "TMAX", "30"),
+            ("S1", "1887xx01", "TMAX", "30"), ("S1", "18870103", "TMIN", "-5"),
+            ("S1", "18870101", "TMIN", "-4"), ("S2", "18880101", "TMIN", "1")]
+    raw = spark.createDataFrame([r + ("", "", "", "", "1887.csv") for r in rows], RAW_WITH_FILE)
+    got = {r.station: tuple(r)[1:] for r in ops.station_extremes(type_readings(raw)).collect()}
+    import datetime as dt
+    assert got["S1"] == (1887, 30.0, dt.date(1887, 1, 2), -5.0, dt.date(1887, 1, 3))
+    assert got["S2"] == (1888, None, None, 1.0, dt.date(1888, 1, 1))
