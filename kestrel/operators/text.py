@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.shipping import ship_by_value
 from kestrel.functions.text import tokens
 from kestrel.operators import frequent_items
+from kestrel.session import cut_lineage
 
 
 def tokenize(df: DataFrame, col: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -94,7 +95,8 @@ def approx_top_words(df: DataFrame, col: str = "value", support: float = 0.0015,
     ship_by_value(frequent_items)
     summarize = functools.partial(frequent_items.summarize, capacity=capacity)
     summaries = words(df, col).mapInArrow(summarize, frequent_items.SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("n").alias("n"))
+    # At most (tasks x capacity) rows: materialised once so the corpus is read a single time.
+    merged = cut_lineage(summaries.groupBy("item", "is_total").agg(F.sum("n").alias("n")))
     total = merged.where(F.col("is_total")).agg(F.sum("n").alias("total"))
     return (
         merged.where(~F.col("is_total"))
