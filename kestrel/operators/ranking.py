@@ -76,6 +76,20 @@ def matvec(matrix: DataFrame, vector: DataFrame, strategy: str = "column",
     )
 
 
+def matvec_by_row(matrix: DataFrame, vector: DataFrame, vector_rows: int) -> DataFrame:
+    """The product as one dot product per row, the whole vector shipped to every task.
+
+    ``vector_rows`` is the vector's row count, the size check behind the
+    broadcast; above ``MAX_BROADCAST_VECTOR_ROWS`` the shuffle join is used.
+    """
+    return matvec(matrix, vector, "row", vector_rows)
+
+
+def matvec_by_column(matrix: DataFrame, vector: DataFrame) -> DataFrame:
+    """The product as partial products per column (a shuffle join on the column id), summed per row."""
+    return matvec(matrix, vector, "column")
+
+
 def rank_step(ranks: DataFrame, matrix: DataFrame, damping: float, teleport: float,
               share: float, strategy: str = "column", n_nodes: int | None = None) -> DataFrame:
     """One update of (id, rank, dangling); nodes without in-links keep only the constant terms."""

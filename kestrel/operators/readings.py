@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.numbers import format_number, is_decimal, round_half_up
+from kestrel.functions.numbers import is_decimal, round_half_up
 from kestrel.sources.readings import parse_obs_date, year_prefix
+from kestrel.sources.reports import report_lines
 
 TEMPERATURE_ELEMENTS = ("TMIN", "TMAX")
 
@@ -182,20 +183,12 @@ def station_element_profile(readings: DataFrame) -> DataFrame:
 
 def means_report_lines(means: DataFrame) -> DataFrame:
     """'station TAB tmin, tmax' per station; a missing mean prints as 0.0."""
-    line = F.concat(F.col("station"), F.lit("\t"), format_number("mean_tmin"), F.lit(", "),
-                    format_number("mean_tmax"))
-    return means.select(line.alias("line"))
+    return report_lines(means, "means")
 
 
 def series_report_lines(series: DataFrame) -> DataFrame:
     """'station TAB [(year, tmin, tmax),...]' per station, in ascending year."""
-    def element(s: Column) -> Column:
-        return F.concat(F.lit("("), s["year"].cast("string"), F.lit(", "),
-                        format_number(s["mean_tmin"]), F.lit(", "),
-                        format_number(s["mean_tmax"]), F.lit(")"))
-
-    body = F.array_join(F.transform(F.array_sort("series"), element), ",")
-    return series.select(F.concat(F.col("station"), F.lit("\t["), body, F.lit("]")).alias("line"))
+    return report_lines(series, "series")
 
 
 _NO_DAY = 2 ** 31 - 1

@@ -182,6 +182,18 @@ class PageGraph:
         return nodes, matrix, names
 
 
+def rank_page_records(pages: DataFrame, profile: str = "standard", iterations: int = 10,
+                      k: int = 100, damping: float = 0.85, strategy: str = "column") -> DataFrame:
+    """End to end over (line_id, name, html) page records: the k highest-ranked names.
+
+    ``profile`` picks the recurrence ('standard', 'matrix', 'adjacency',
+    'open'); ties at the cut go to the smaller name.
+    """
+    adjacency = cut_lineage(lk.build_adjacency(lk.extract_links(lk.filter_pages(pages))))
+    ranks, names, _ = PageGraph(adjacency).ranks(profile, iterations, damping, strategy)
+    return top_k(ranks.join(names, "id").select("name", "rank"), "rank", k, ("name",))
+
+
 def page_graph(spark: SparkSession, data_dir: str) -> PageGraph:
     return PageGraph(_adjacency(spark, data_dir))
 
