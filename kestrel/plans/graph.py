@@ -195,7 +195,12 @@ def rank_page_records(pages: DataFrame, profile: str = "standard", iterations: i
 
 
 def page_graph(spark: SparkSession, data_dir: str) -> PageGraph:
-    return PageGraph(_adjacency(spark, data_dir))
+    """The graph over the dump's adjacency, parsed once and materialised.
+
+    Graph queries use the adjacency more than once (pages and edges); the
+    markup scan, the costly step, must not run once per use.
+    """
+    return PageGraph(cut_lineage(_adjacency(spark, data_dir)))
 
 
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:

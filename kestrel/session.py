@@ -19,7 +19,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", app_name: str = "kestrel",
                   shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+    """A session with adaptive execution (and skew-join splitting) on, the web UI off,
+    and streaming state kept in RocksDB so it can outgrow executor memory."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -30,6 +31,10 @@ def build_session(master: str = "local[*]", app_name: str = "kestrel",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # streaming state on local disk in RocksDB, checkpointed as changelogs
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
