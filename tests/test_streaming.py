@@ -27,6 +27,8 @@ def test_word_count_stream_with_arrivals_and_restarts(spark, sf001):
     st.word_count_stream(spark, source, state)
     got = st.word_count_stream(spark, source, state)
     assert_matches_sql(got, text.WORD_COUNT_SQL, sf001, "after arrivals")
+    snapshots = os.listdir(f"{state}/result/snapshots")
+    assert sorted(snapshots)[-1] == "upto=2"
 
 
 def test_station_means_stream_equals_batch(spark, sf001):
