@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import is_decimal, round_half_up
@@ -216,3 +216,25 @@ def station_extremes(readings: DataFrame) -> DataFrame:
                 F.col("hot.v").alias("max_tmax"), as_date(-F.col("hot.d")).alias("max_tmax_date"),
                 F.col("cold.v").alias("min_tmin"), as_date(F.col("cold.d")).alias("min_tmin_date"))
     )
+
+
+def station_coverage_gaps(readings: DataFrame) -> DataFrame:
+    """Runs of missing days between usable readings, per station and element.
+
+    A usable reading has a parseable date and value. Days are made distinct
+    first, so each (station, element) window holds at most one row per
+    calendar day however many readings a station reports; a gap is every
+    stretch of days strictly between two consecutive usable days.
+    """
+    days = (readings.where(F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+            .select("station", "element", "obs_date").distinct())
+    w = Window.partitionBy("station", "element").orderBy("obs_date")
+    nxt = F.lead("obs_date").over(w)
+    return (
+        days.select("station", "element", "obs_date", nxt.alias("next_date"))
+        .where(F.datediff("next_date", "obs_date") > 1)
+        .select("station", "element",
+                F.date_add("obs_date", 1).alias("gap_start"),
+                F.date_sub("next_date", 1).alias("gap_end"),
+                (F.datediff("next_date", "obs_date") - 1).cast("int").alias("n_days"))
+    )

@@ -273,3 +273,20 @@ SELECT m.station, m.year, m.max_tmax,
           AND t.element = 'TMIN' AND t.value = m.min_tmin) AS min_tmin_date
 FROM m
 """
+
+
+def station_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of days without a usable reading, per station and element."""
+    return ops.station_coverage_gaps(typed_readings(spark, data_dir))
+
+
+STATION_COVERAGE_GAPS_SQL = f"""
+SELECT station, element, obs_date + 1 AS gap_start, next_date - 1 AS gap_end,
+       CAST(next_date - obs_date - 1 AS INTEGER) AS n_days
+FROM (
+  SELECT station, element, obs_date,
+         lead(obs_date) OVER (PARTITION BY station, element ORDER BY obs_date) AS next_date
+  FROM (SELECT DISTINCT station, element, obs_date FROM ({_TYPED_READINGS_SQL}) r
+        WHERE obs_date IS NOT NULL AND value IS NOT NULL) d) g
+WHERE next_date - obs_date > 1
+"""

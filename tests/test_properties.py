@@ -61,7 +61,7 @@ def test_merged_partials_equal_direct_means(spark, rows, grouping):
 
 @SETTINGS
 @given(values=st.lists(st.integers(-100000, 100000), min_size=1, max_size=20))
-def test_round_half_up_matches_decimal_rounding(spark, values):
+def test_round_half_up_matches_double_formula(spark, values):
     xs = [v / 1000 for v in values]
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     got = [r[0] for r in df.select(round_half_up(F.col("x"))).collect()]

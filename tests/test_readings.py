@@ -24,6 +24,7 @@ SQL_CASES = [
     ("late_readings_by_file", jobs.late_readings_by_file, jobs.LATE_READINGS_BY_FILE_SQL),
     ("station_element_profile", jobs.station_element_profile, jobs.STATION_ELEMENT_PROFILE_SQL),
     ("station_extremes", jobs.station_extremes, jobs.STATION_EXTREMES_SQL),
+    ("station_coverage_gaps", jobs.station_coverage_gaps, jobs.STATION_COVERAGE_GAPS_SQL),
 ]
 
 
