@@ -45,30 +45,35 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). In
-    local mode without either, a fresh temp folder is made and registered.
-    A cluster session without the setting is an error: a machine-local folder
-    would not survive the loss of an executor.
+    Read from ``spark.checkpoint.dir``, or from a checkpoint dir set on the
+    context. A local-mode session with neither gets one fresh temp folder per
+    application. A cluster session without the setting is an error: a
+    machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         current = sc.getCheckpointDir()
         if current:
-            # The context appends a per-application folder; its parent is the root.
-            root = current.rsplit("/", 1)[0]
+            # the context appends a per-application folder; its parent is the root
+            root = current.rstrip("/").rsplit("/", 1)[0]
+    if not root:
+        root = _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder on shared storage before running this job"
             )
         root = tempfile.mkdtemp(prefix="kestrel-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        _LOCAL_ROOTS[sc.applicationId] = root
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root.rstrip("/") + "/rdd")
+        sc.setCheckpointDir(root.rstrip("/"))
     return root.rstrip("/")
 
 
