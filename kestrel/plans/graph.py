@@ -23,7 +23,8 @@ from kestrel.operators.text import top_k
 from kestrel.plans.dataset import load
 from kestrel.session import cut_lineage, new_run_dir
 from kestrel.sources.pages import split_pages
-from kestrel.sources.tables import read_table, write_table, write_tables
+from kestrel.sources.graph_store import GRAPH_TABLES, write_graph
+from kestrel.sources.tables import read_table, write_table
 from kestrel.sources.text import write_lines
 
 PROFILES = ("standard", "matrix", "adjacency", "open")
@@ -259,7 +260,7 @@ def write_graph_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     out = output_dir or new_run_dir(spark, "graph-tables")
     graph = page_graph(spark, data_dir)
     start = rk.initial_ranks(graph.nodes("no_real_link"), max(graph.n_pages, 1)).select("id", "rank")
-    write_tables({
+    write_graph({
         "adjacency": graph.pages,
         "vertices": graph.vertices.select("name", "id"),
         "dangling": g.dangling_nodes(graph.pages_ids),
@@ -270,9 +271,6 @@ def write_graph_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     return read_graph_table_counts(spark, out)
 
 
-GRAPH_TABLES = ("adjacency", "vertices", "dangling", "matrix", "ranks")
-
-
 def read_graph_table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """(table_name, n_rows) for each stored graph table, read back from storage."""
     counts = [read_table(spark, folder, t).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -437,7 +435,7 @@ def pagerank_matrix_job(spark: SparkSession, data_dir: str, strategy: str = "row
         raise ValueError(f"unknown strategy {strategy!r}: use 'row' or 'column'")
     out = output_dir or new_run_dir(spark, "pagerank-matrix")
     graph = PageGraph(build_adjacency_table(spark, data_dir, out))
-    write_tables({
+    write_graph({
         "vertices": graph.vertices.select("name", "id"),
         "dangling": g.dangling_nodes(graph.pages_ids),
         "matrix": graph.matrix("real").select(F.col("dst").alias("row"), F.col("src").alias("col"),

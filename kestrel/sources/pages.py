@@ -33,3 +33,8 @@ def read_page_dump(spark: SparkSession, path: str | list[str]) -> DataFrame:
     lines = read_lines(spark, path, with_file=True).withColumn(
         "line_id", F.monotonically_increasing_id())
     return split_pages(lines, line_col="value", keep=("line_id",))
+
+
+def read_pages(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Page records (line_id, name, html) from dump files; lines without a colon are skipped."""
+    return read_page_dump(spark, path)

@@ -73,3 +73,8 @@ def type_readings(raw: DataFrame, strict: bool = False) -> DataFrame:
         value.alias("value"),
         "source_file",
     )
+
+
+def read_readings(spark: SparkSession, path: str | list[str], strict: bool = False) -> DataFrame:
+    """Headerless by-year CSV files straight to typed readings (see ``type_readings``)."""
+    return type_readings(read_readings_csv(spark, path), strict=strict)

@@ -230,3 +230,15 @@ def test_convergence_trace(spark, sf001):
     assert rows[-1][1] < rows[0][1]
     ranks = {r.name: r.rank for r in jobs.pagerank_to_tolerance(spark, sf001, tolerance=rows[4][1] * 1.0001).collect()}
     assert len(ranks) > 0
+
+
+def test_graph_store_round_trip(spark, hand_graph):
+    from kestrel.session import new_run_dir
+    from kestrel.sources.graph_store import read_graph, write_graph
+    folder = new_run_dir(spark, "graph-store")
+    write_graph({"vertices": hand_graph.vertices, "matrix": hand_graph.matrix("real")}, folder)
+    stored = read_graph(spark, folder)
+    assert sorted(stored) == ["matrix", "vertices"]
+    assert sorted(map(tuple, stored["vertices"].collect())) == sorted(map(tuple, hand_graph.vertices.collect()))
+    with pytest.raises(ValueError):
+        write_graph({"edges": hand_graph.edges}, folder)
