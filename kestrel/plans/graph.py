@@ -23,9 +23,9 @@ from kestrel.operators.text import top_k
 from kestrel.plans.dataset import load
 from kestrel.session import cut_lineage, new_run_dir
 from kestrel.sources.pages import split_pages
+from kestrel.sources.reports import write_report
 from kestrel.sources.graph_store import GRAPH_TABLES, write_graph
 from kestrel.sources.tables import read_table, write_table
-from kestrel.sources.text import write_lines
 
 PROFILES = ("standard", "matrix", "adjacency", "open")
 
@@ -378,48 +378,42 @@ def pagerank_convergence_trace(spark: SparkSession, data_dir: str, iterations: i
 
 # ---- end-to-end ranking jobs ---------------------------------------------------------
 
+def _report_order() -> list:
+    """Report lines list the highest rank first, ties by name."""
+    return [F.col("rank").desc(), F.col("name").asc()]
+
+
 def _ranking_job(spark: SparkSession, data_dir: str, profile: str, k: int, iterations: int,
-                 output_dir: str | None, label: str, strategy: str = "column",
-                 keep_state: bool = False) -> tuple[DataFrame, str, PageGraph]:
+                 output_dir: str | None, label: str, layout: str) -> DataFrame:
+    """Parse once, rank by ``profile``, store the top k and write them as report lines."""
     out = output_dir or new_run_dir(spark, label)
     graph = PageGraph(build_adjacency_table(spark, data_dir, out))
-    state = rk.RankState(spark, f"{out}/state") if keep_state else None
-    ranks, names, _ = graph.ranks(profile, iterations, strategy=strategy, state=state)
+    ranks, names, _ = graph.ranks(profile, iterations)
     named = ranks.join(names, "id").select("name", "rank")
-    top = top_k(named, "rank", k, ("name",))
-    write_table(top, out, "top")
-    return read_table(spark, out, "top"), out, graph
-
-
-def _write_ordered_report(top: DataFrame, line, path: str) -> None:
-    write_lines(top.orderBy(F.col("rank").desc(), F.col("name").asc()).coalesce(1)
-                .select(line.alias("line")), path)
+    write_table(top_k(named, "rank", k, ("name",)), out, "top")
+    top = read_table(spark, out, "top")
+    write_report(top, f"{out}/report", layout, "name", "rank", order_by=_report_order())
+    return top
 
 
 def rank_pages(spark: SparkSession, data_dir: str, k: int = 100, iterations: int = 10,
                output_dir: str | None = None) -> DataFrame:
-    """Flagship job: dump in, the k highest mass-conserving PageRank pages out."""
-    top, out, _ = _ranking_job(spark, data_dir, "standard", k, iterations, output_dir, "rank-pages")
-    _write_ordered_report(top, F.concat_ws("\t", "name", F.col("rank").cast("string")), f"{out}/report")
-    return top
+    """Flagship job: dump in, the k highest mass-conserving PageRank pages out ('name TAB rank')."""
+    return _ranking_job(spark, data_dir, "standard", k, iterations, output_dir, "rank-pages",
+                        "key_value")
 
 
 def pagerank_adjacency_job(spark: SparkSession, data_dir: str, k: int = 100, iterations: int = 10,
                            output_dir: str | None = None) -> DataFrame:
     """Adjacency-list PageRank, top k, report lines 'rank TAB name'."""
-    top, out, _ = _ranking_job(spark, data_dir, "adjacency", k, iterations, output_dir,
-                               "pagerank-adjacency")
-    _write_ordered_report(top, F.concat_ws("\t", F.col("rank").cast("string"), "name"), f"{out}/report")
-    return top
+    return _ranking_job(spark, data_dir, "adjacency", k, iterations, output_dir,
+                        "pagerank-adjacency", "value_key")
 
 
 def pagerank_open_job(spark: SparkSession, data_dir: str, k: int = 100, iterations: int = 10,
                       output_dir: str | None = None) -> DataFrame:
     """Open PageRank over pages and ghosts, top k, report lines '(name,rank)'."""
-    top, out, _ = _ranking_job(spark, data_dir, "open", k, iterations, output_dir, "pagerank-open")
-    line = F.concat(F.lit("("), F.col("name"), F.lit(","), F.col("rank").cast("string"), F.lit(")"))
-    _write_ordered_report(top, line, f"{out}/report")
-    return top
+    return _ranking_job(spark, data_dir, "open", k, iterations, output_dir, "pagerank-open", "tuple")
 
 
 def pagerank_matrix_job(spark: SparkSession, data_dir: str, strategy: str = "row", k: int = 100,
@@ -445,7 +439,7 @@ def pagerank_matrix_job(spark: SparkSession, data_dir: str, strategy: str = "row
     named = ranks.join(read_table(spark, out, "vertices"), "id").select("name", "rank")
     write_table(top_k(named, "rank", k, ("name",)), out, "top")
     top = read_table(spark, out, "top")
-    _write_ordered_report(top, F.concat_ws("\t", "name", F.col("rank").cast("string")), f"{out}/report")
+    write_report(top, f"{out}/report", "key_value", "name", "rank", order_by=_report_order())
     return top
 
 

@@ -242,3 +242,26 @@ def test_graph_store_round_trip(spark, hand_graph):
     assert sorted(map(tuple, stored["vertices"].collect())) == sorted(map(tuple, hand_graph.vertices.collect()))
     with pytest.raises(ValueError):
         write_graph({"edges": hand_graph.edges}, folder)
+
+
+def _parse_report_line(line: str, layout: str) -> tuple[str, float]:
+    if layout == "key_value":
+        name, rank = line.split("\t")
+    elif layout == "value_key":
+        rank, name = line.split("\t")
+    else:
+        name, rank = line[1:-1].rsplit(",", 1)
+    return name, float(rank)
+
+
+@pytest.mark.parametrize("job,layout", [
+    (jobs.rank_pages, "key_value"), (jobs.pagerank_adjacency_job, "value_key"),
+    (jobs.pagerank_open_job, "tuple"),
+])
+def test_ranking_reports(spark, sf0001, job, layout):
+    from kestrel.session import new_run_dir
+    out = new_run_dir(spark, "report")
+    top = sorted(job(spark, sf0001, k=10, output_dir=out).collect(), key=lambda r: (-r.rank, r.name))
+    lines = [r.value for r in spark.read.text(f"{out}/report").collect()]
+    # shortest round-trip text reads back to the same double
+    assert [_parse_report_line(x, layout) for x in lines] == [(r.name, r.rank) for r in top]
