@@ -132,7 +132,7 @@ def series_report_lines(spark: SparkSession, data_dir: str, output_dir: str | No
     return spark.read.text(f"{out}/report").select(F.col("value").alias("line"))
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------
+# ---- expected-result SQL (DuckDB) -------------------------------------------------
 
 _TYPED_READINGS_SQL = r"""
 SELECT station,

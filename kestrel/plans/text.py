@@ -70,7 +70,7 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_top_words(load(spark, data_dir, "text_lines"))
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------
+# ---- expected-result SQL (DuckDB) -------------------------------------------------
 
 _TOKENS_SQL = r"""
 SELECT line_id, file, regexp_extract_all(value, '[^ \t\n\r\f]+') AS toks FROM text_lines
