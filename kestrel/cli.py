@@ -27,7 +27,7 @@ from kestrel.operators import text as tx
 from kestrel.plans import classify as cj
 from kestrel.plans.graph import rank_page_records
 from kestrel.session import build_session
-from kestrel.sources.observations import read_observation_files
+from kestrel.sources.observations import read_observation_slots
 from kestrel.sources.pages import read_page_dump
 from kestrel.sources.readings import read_readings_csv, type_readings
 from kestrel.sources.reports import write_report
@@ -73,7 +73,7 @@ def pagerank(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def classify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    obs = read_observation_files(spark, args.input)
+    obs = read_observation_slots(spark, args.input)
     if args.mode == "training":
         return cj.train_from_observations(obs, args.model, args.output)
     if args.mode == "prediction":

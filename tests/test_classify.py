@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import classify as cl
 from kestrel.plans import classify as jobs
 from kestrel.session import new_run_dir
-from kestrel.sources.observations import split_observations
+from kestrel.sources.observations import observation_slots
 from tests.helpers import assert_matches_sql, assert_same_rows
 
 SQL_CASES = [
@@ -55,7 +55,7 @@ FIXTURE = [
 @pytest.fixture(scope="module")
 def fixture_obs(spark):
     lines = spark.createDataFrame(list(enumerate(FIXTURE)), "line_id long, line string")
-    return split_observations(lines)
+    return observation_slots(lines)
 
 
 def test_fixture_labels_and_features(fixture_obs):
@@ -72,7 +72,7 @@ def test_fixture_labels_and_features(fixture_obs):
 
 def test_fixture_libsvm_line(fixture_obs):
     rows = cl.labelled_rows(fixture_obs).select(
-        "event_id", cl.libsvm_line(F.col("label"), F.col("fields")).alias("line")).collect()
+        "event_id", cl.libsvm_line(F.col("label"), F.col("slots")).alias("line")).collect()
     lines = {r.event_id: r.line for r in rows}
     assert lines["S2"].startswith("0 1:2 3:4 ")
     assert " 12:960 14:962" in lines["S1"] and "13:" not in lines["S1"]
