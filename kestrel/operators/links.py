@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.links import article_name
 from kestrel.functions.shipping import ship_by_value
 from kestrel.operators import xml_links
+from kestrel.session import spread_small_input
 
 ARTICLE_NAME_PATTERN = "^([^~]+)$"
 
@@ -29,25 +30,11 @@ def extract_links(pages: DataFrame) -> DataFrame:
     order, null when the page is not well-formed XML.
     """
     ship_by_value(xml_links)
-    narrow = spread_for_python(pages.select("line_id", "name", "html",
+    narrow = spread_small_input(pages.select("line_id", "name", "html",
                                             F.length("html").alias("n_chars")))
     return narrow.mapInArrow(xml_links.scan_batches, xml_links.OUTPUT_SCHEMA)
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before a Python step when the input has fewer splits.
-
-    A large dump already arrives in many splits and is left alone (no extra
-    shuffle); a small one held in a single file split would otherwise be
-    parsed by one Python worker.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def resolve_links(hrefs: DataFrame) -> DataFrame:
     """One row per harvested href: line_id, position, href and the page it names (or null)."""
     return (

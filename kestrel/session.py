@@ -90,3 +90,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than cores.
+
+    A large input already arrives in many splits and is returned unchanged (no
+    extra shuffle); a small one held in a single file split would otherwise
+    keep every core but one idle in the heavy step that follows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
