@@ -238,3 +238,23 @@ def station_coverage_gaps(readings: DataFrame) -> DataFrame:
                 F.date_sub("next_date", 1).alias("gap_end"),
                 (F.datediff("next_date", "obs_date") - 1).cast("int").alias("n_days"))
     )
+
+
+def station_year_anomalies(readings: DataFrame, element: str = "TMAX") -> DataFrame:
+    """Each station-year's mean of ``element`` against the station's mean over all its years.
+
+    Per (station, year): n, mean, the station's overall mean (count-weighted
+    over all its readings, years without a date left out) and anomaly = mean
+    minus overall. The overall figure is merged from the per-year sums, so
+    readings are scanned once; unrounded.
+    """
+    yearly = (filter_readings(readings, (element,)).where(F.col("year").isNotNull())
+              .groupBy("station", "year")
+              .agg(F.sum("value").alias("total"), F.count("value").alias("n")))
+    station = Window.partitionBy("station")
+    overall = F.sum("total").over(station) / F.sum("n").over(station)
+    return yearly.select(
+        "station", "year", "n",
+        (F.col("total") / F.col("n")).alias("mean"),
+        overall.alias("station_mean"),
+        (F.col("total") / F.col("n") - overall).alias("anomaly"))

@@ -290,3 +290,19 @@ FROM (
         WHERE obs_date IS NOT NULL AND value IS NOT NULL) d) g
 WHERE next_date - obs_date > 1
 """
+
+
+def station_year_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean TMAX per station-year against the station's all-years mean."""
+    return ops.station_year_anomalies(typed_readings(spark, data_dir))
+
+
+STATION_YEAR_ANOMALIES_SQL = f"""
+SELECT station, year, n, total / n AS mean,
+       sum(total) OVER (PARTITION BY station) / sum(n) OVER (PARTITION BY station) AS station_mean,
+       total / n - sum(total) OVER (PARTITION BY station) / sum(n) OVER (PARTITION BY station) AS anomaly
+FROM (SELECT station, year, sum(value) AS total, count(value) AS n
+      FROM ({_TYPED_READINGS_SQL}) r
+      WHERE element = 'TMAX' AND value IS NOT NULL AND year IS NOT NULL
+      GROUP BY station, year) y
+"""

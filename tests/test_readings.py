@@ -25,6 +25,7 @@ SQL_CASES = [
     ("station_element_profile", jobs.station_element_profile, jobs.STATION_ELEMENT_PROFILE_SQL),
     ("station_extremes", jobs.station_extremes, jobs.STATION_EXTREMES_SQL),
     ("station_coverage_gaps", jobs.station_coverage_gaps, jobs.STATION_COVERAGE_GAPS_SQL),
+    ("station_year_anomalies", jobs.station_year_anomalies, jobs.STATION_YEAR_ANOMALIES_SQL),
 ]
 
 
