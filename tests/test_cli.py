@@ -84,3 +84,23 @@ def test_classify_training_and_prediction(spark, sf001):
     assert len([f for f in os.listdir(f"{out}/pred/csv") if f.startswith("part-")]) == 1
     with pytest.raises(ValueError):
         main(["classify", "scoring", f"{folder}/checklists", f"{out}/model", f"{out}/x"], spark)
+
+
+def test_module_entry_point_runs_in_its_own_process(sf001):
+    import subprocess
+    import sys
+
+    folder = tempfile.mkdtemp(prefix="cli-proc-")
+    with open(os.path.join(folder, "in.txt"), "w") as f:
+        f.write("b a b\n\nc\tb\n")
+    out = os.path.join(folder, "out")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    subprocess.run([sys.executable, "-m", "kestrel", "wordcount", os.path.join(folder, "in.txt"), out],
+                   check=True, env=env, cwd=folder, capture_output=True, timeout=600)
+    lines = []
+    for name in sorted(os.listdir(out)):
+        if name.startswith("part-"):
+            with open(os.path.join(out, name)) as f:
+                lines += f.read().splitlines()
+    assert sorted(lines) == ["a\t1", "b\t3", "c\t1"]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import graph as g
 from kestrel.operators import links as lk
-from kestrel.operators import ranking as rk
 from kestrel.operators.xml_links import scan_markup
 from kestrel.plans import graph as jobs
 from kestrel.sources.pages import split_pages
