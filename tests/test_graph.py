@@ -264,3 +264,47 @@ def test_ranking_reports(spark, sf0001, job, layout):
     lines = [r.value for r in spark.read.text(f"{out}/report").collect()]
     # shortest round-trip text reads back to the same double
     assert [_parse_report_line(x, layout) for x in lines] == [(r.name, r.rank) for r in top]
+
+
+def _brute_force(pages: dict[str, list[str]], profile: str, steps: int = 10, d: float = 0.85):
+    """Plain-Python versions of the three other recurrences, for comparison."""
+    n = len(pages)
+    linking = [p for p, links in pages.items() if links]
+    if profile == "open":
+        nodes = set(pages) | {x for links in pages.values() for x in links}
+        r = {v: 1.0 / n for v in nodes}
+        for _ in range(steps):
+            s = defaultdict(float)
+            for p, links in pages.items():
+                for x in links:
+                    s[x] += r[p] / len(links)
+            r = {v: (1 - d) / n + d * s[v] for v in nodes}
+        return r
+    r = {p: 1.0 / n for p in pages}
+    for step in range(1, steps + 1):
+        s = defaultdict(float)
+        dangling = sum(r[p] for p, links in pages.items() if not links)
+        for p, links in pages.items():
+            real = [x for x in links if x in pages]
+            degree = len(real) if profile == "matrix" else len(links)
+            for x in real:
+                s[x] += r[p] / degree
+        if profile == "matrix":
+            r = {p: (1 - d) / n + d * (s[p] + dangling / n) for p in pages}
+        else:
+            teleport = (1 - d) / (n if step == 1 else len(linking))
+            r = {p: teleport + d * (s[p] + dangling / len(linking)) for p in pages}
+    return r
+
+
+@pytest.mark.parametrize("profile,job", [
+    ("matrix", jobs.pagerank_matrix_ranks), ("adjacency", jobs.pagerank_adjacency_ranks),
+    ("open", jobs.pagerank_open_ranks),
+])
+def test_other_profiles_match_brute_force(spark, sf001, profile, job):
+    pages = _pages_from_dump(jobs._adjacency(spark, sf001).collect())
+    expected = _brute_force(pages, profile)
+    got = {r.name: r.rank for r in job(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    for name, value in expected.items():
+        assert got[name] == pytest.approx(value, rel=1e-9, abs=1e-15), name
