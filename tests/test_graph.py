@@ -308,3 +308,21 @@ def test_other_profiles_match_brute_force(spark, sf001, profile, job):
     assert set(got) == set(expected)
     for name, value in expected.items():
         assert got[name] == pytest.approx(value, rel=1e-9, abs=1e-15), name
+
+
+def _python_link(href: str) -> str | None:
+    import re
+    from urllib.parse import unquote_plus
+    decoded = href if re.search(r"%(?![0-9A-Fa-f]{2})", href) else unquote_plus(href, errors="replace")
+    if not (decoded.startswith(".") and decoded.endswith(".html") and "/" in decoded):
+        return None
+    stem = decoded.rsplit("/", 1)[1][:-len(".html")]
+    return stem if stem and "~" not in stem else None
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd_dir"])
+def test_resolved_links_match_python_decoding(spark, request, dataset):
+    rows = jobs.resolved_links(spark, request.getfixturevalue(dataset)).collect()
+    assert rows
+    mismatches = [(r.href, r.link, _python_link(r.href)) for r in rows if r.link != _python_link(r.href)]
+    assert not mismatches, mismatches[:5]
