@@ -72,20 +72,36 @@ def station_partial_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.partial_means(typed_readings(spark, data_dir), keys=("source_file", "station"))
 
 
-def file_group(n_groups: int) -> F.Column:
-    """A stable group number for each source file, for splitting work by file."""
-    return F.pmod(F.xxhash64("source_file"), F.lit(n_groups))
+def file_year() -> F.Column:
+    """The year a by-year file covers: the four digits its name starts with, else null."""
+    return F.when(F.col("source_file").rlike(r"^[0-9]{4}"), F.substring("source_file", 1, 4).cast("int"))
+
+
+def with_file_batches(df: DataFrame, n_batches: int) -> DataFrame:
+    """Adds ``file_batch`` in 0..n-1: files grouped into consecutive ranges of their year.
+
+    By-year files land in year order, so batch 0 holds the earliest files and
+    the last batch the latest (plus files whose name carries no year). Every
+    file falls in exactly one batch. The year range comes from one small
+    aggregate over the file names.
+    """
+    lo, hi = df.agg(F.min(file_year()), F.max(file_year())).first()
+    if lo is None:
+        return df.withColumn("file_batch", F.lit(n_batches - 1))
+    width = (hi - lo + 1) / n_batches
+    batch = F.least(F.floor((file_year() - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(n_batches - 1))
+    return df.withColumn("file_batch", F.coalesce(batch, F.lit(n_batches - 1)))
 
 
 def merged_station_means(spark: SparkSession, data_dir: str, n_groups: int = 3) -> DataFrame:
     """Station means merged from per-file-group partial sums, never rescanning readings.
 
-    The files are split into ``n_groups`` disjoint groups, each group's partial
-    sums are kept apart (one scan tags every row with its group), and the
-    summaries are then merged by count weight.
+    The files are split into ``n_groups`` disjoint groups of consecutive years,
+    each group's partial sums are kept apart (one scan tags every row with its
+    group), and the summaries are then merged by count weight.
     """
-    typed = typed_readings(spark, data_dir).withColumn("file_group", file_group(n_groups))
-    partials = ops.partial_means(typed, keys=("file_group", "station"))
+    typed = with_file_batches(typed_readings(spark, data_dir), n_groups)
+    partials = ops.partial_means(typed, keys=("file_batch", "station"))
     return ops.merge_means(partials)
 
 
