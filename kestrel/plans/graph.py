@@ -108,8 +108,8 @@ class PageGraph:
 
     @cached_property
     def pages_ids(self) -> DataFrame:
-        """(id, name, links), materialised and partitioned by id."""
-        return cut_lineage(g.with_ids(self.pages, self.vertices).repartition("id"))
+        """(id, name, links), materialised (a checkpoint keeps no partitioning, so none is imposed)."""
+        return cut_lineage(g.with_ids(self.pages, self.vertices))
 
     @cached_property
     def n_pages(self) -> int:
