@@ -34,7 +34,7 @@ def read_readings_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .csv(path)
-        .withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1))
+        .withColumn("source_file", F.col("_metadata.file_name"))
     )
 
 

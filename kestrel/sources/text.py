@@ -16,7 +16,7 @@ def read_lines(spark: SparkSession, path: str | list[str], with_file: bool = Fal
     """
     df = spark.read.text(path)
     if with_file:
-        df = df.withColumn("file", F.input_file_name())
+        df = df.select("value", F.col("_metadata.file_path").alias("file"))
     return df
 
 

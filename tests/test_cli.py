@@ -50,6 +50,9 @@ def test_station_means_on_csv(spark, sf001):
     means = main(["station-means", folder, out], spark)
     assert_same_rows(means.collect(), duck(sf001).execute(readings.STATION_MEANS_SQL).fetchall())
     assert len(_report(spark, out)) == means.count()
+    from kestrel.sources.readings import read_readings_csv
+    files = {r.source_file for r in read_readings_csv(spark, folder).select("source_file").distinct().collect()}
+    assert files == set(by_file)
 
 
 def test_pagerank_on_bz2_dump(spark, sf001):
