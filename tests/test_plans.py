@@ -68,3 +68,14 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert_same_rows(fewer, default, job.__name__)
+
+
+@pytest.mark.parametrize("job", [readings.station_tmax_mean_job, text.top_words, text.corpus_stats],
+                         ids=lambda f: f.__name__)
+def test_hot_paths_run_in_generated_code(spark, sf001, job):
+    df = job(spark, sf001)
+    df.collect()
+    plan = _plan(df)
+    # '*(n)' marks operators compiled into one whole-stage generated function
+    assert re.search(r"\*\(\d+\) HashAggregate", plan), plan
+    assert re.search(r"\*\(\d+\) (ColumnarToRow|Filter|Project|Generate)", plan), plan
