@@ -1,0 +1,11 @@
+"""DataFrame-to-DataFrame operators, grouped by workload.
+
+text            tokens, word counts, corpus totals, approximate distinct and frequent words
+readings        station temperature filters, means, partial sums, yearly series, quality checks
+links           page-name filter, strict markup scan, link resolution, adjacency
+graph           distinct pages, dense ids, edges, real links, sparse transition matrix, counts
+ranking         matrix-vector products, rank steps, the rank loop and its stored state, top k
+classify        checklist labels, feature slots, split, random forest, error rate
+xml_links       the per-page scan run inside mapInArrow
+frequent_items  the per-task frequent-item summary run inside mapInArrow
+"""
