@@ -68,3 +68,15 @@ def test_round_half_up_matches_double_formula(spark, values):
     for x, g in zip(xs, got):
         # floor(100x + 0.5) / 100 in doubles, the rounding the reports use
         assert g == float((x * 100 + 0.5) // 1) / 100
+
+
+@SETTINGS
+@given(names=st.lists(st.text(st.sampled_from(list("aZé_(),'Ωж0")), min_size=1, max_size=6),
+                      min_size=1, max_size=60),
+       parts=st.integers(1, 9))
+def test_dense_ids_follow_binary_name_order(spark, names, parts):
+    from kestrel.operators.graph import assign_ids
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    got = {r.name: r.id for r in assign_ids(df, num_partitions=parts).collect()}
+    expected = sorted(set(names), key=lambda n: n.encode("utf-8"))
+    assert got == {n: i for i, n in enumerate(expected)}
