@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
 
 import pytest
@@ -326,3 +327,17 @@ def test_resolved_links_match_python_decoding(spark, request, dataset):
     assert rows
     mismatches = [(r.href, r.link, _python_link(r.href)) for r in rows if r.link != _python_link(r.href)]
     assert not mismatches, mismatches[:5]
+
+
+def test_matrix_job_resumes_in_its_output_folder(spark, sf001):
+    from kestrel.session import new_run_dir
+    out = new_run_dir(spark, "matrix-resume")
+    jobs.pagerank_matrix_job(spark, sf001, "column", iterations=4, output_dir=out).collect()
+    resumed = {r.name: r.rank for r in
+               jobs.pagerank_matrix_job(spark, sf001, "column", iterations=10, output_dir=out).collect()}
+    fresh = {r.name: r.rank for r in jobs.pagerank_matrix_job(spark, sf001, "column").collect()}
+    assert resumed.keys() == fresh.keys()
+    for k in fresh:
+        assert resumed[k] == pytest.approx(fresh[k], rel=1e-12)
+    steps = sorted(x for x in os.listdir(f"{out}/state/ranks") if x.startswith("step="))
+    assert steps == [f"step={i}" for i in sorted(range(1, 11), key=str)]
