@@ -55,3 +55,22 @@ def test_station_partials_upsert(spark, sf001):
     WHERE element IN ('TMIN', 'TMAX') AND value IS NOT NULL
     GROUP BY station, element"""
     assert_same_rows(got, duck(sf001).execute(sql).fetchall(), "station_partials_upsert")
+
+
+def test_station_year_stream_with_late_arrivals(spark, sf001):
+    import pyarrow.compute as pc
+
+    table = pq.read_table(os.path.join(sf001, "readings.parquet"))
+    table = table.sort_by([("loaded_at", "ascending")])
+    times = table.column("loaded_at")
+    cut1, cut2 = (times[table.num_rows // 3], times[2 * table.num_rows // 3])
+    source = tempfile.mkdtemp(prefix="kestrel-readings-arrivals-")
+    state = new_run_dir(spark, "year-arrivals")
+    parts = [pc.less(times, cut1),
+             pc.and_(pc.greater_equal(times, cut1), pc.less(times, cut2)),
+             pc.greater_equal(times, cut2)]
+    for i, mask in enumerate(parts):
+        pq.write_table(table.filter(mask), os.path.join(source, f"part-{i}.parquet"))
+        st.station_means_stream(spark, source, state, keys=("station", "year"), max_files=1)
+    got = st.station_means_stream(spark, source, state, keys=("station", "year"))
+    assert_matches_sql(got, readings.STATION_YEAR_MEANS_SQL, sf001, "after arrivals and a restart")
