@@ -183,6 +183,33 @@ class PageGraph:
         return nodes, matrix, names
 
 
+def pagerank(adjacency: DataFrame, profile: str = "standard", iterations: int = 10,
+             damping: float = 0.85, strategy: str = "column") -> DataFrame:
+    """(name, rank) for every ranked node of an adjacency table (line_id, name, links).
+
+    ``profile`` is 'standard' (mass-conserving), 'matrix', 'adjacency' or
+    'open'; see ``kestrel.operators.ranking`` for their recurrences.
+    """
+    ranks, names, _ = PageGraph(adjacency).ranks(profile, iterations, damping, strategy)
+    return ranks.join(names, "id").select("name", "rank")
+
+
+def pagerank_matrix(adjacency: DataFrame, iterations: int = 10, damping: float = 0.85,
+                    strategy: str = "column") -> DataFrame:
+    """Sparse-matrix recurrence: only empty-list pages share their rank."""
+    return pagerank(adjacency, "matrix", iterations, damping, strategy)
+
+
+def pagerank_adjacency(adjacency: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+    """Adjacency-list recurrence: ghost links count in degrees; the divisor becomes the linking pages."""
+    return pagerank(adjacency, "adjacency", iterations, damping)
+
+
+def pagerank_open(adjacency: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+    """Pages plus missing targets, no dangling share; ghosts receive rank but pass none on."""
+    return pagerank(adjacency, "open", iterations, damping)
+
+
 def rank_page_records(pages: DataFrame, profile: str = "standard", iterations: int = 10,
                       k: int = 100, damping: float = 0.85, strategy: str = "column") -> DataFrame:
     """End to end over (line_id, name, html) page records: the k highest-ranked names.

@@ -341,3 +341,16 @@ def test_matrix_job_resumes_in_its_output_folder(spark, sf001):
         assert resumed[k] == pytest.approx(fresh[k], rel=1e-12)
     steps = sorted(x for x in os.listdir(f"{out}/state/ranks") if x.startswith("step="))
     assert steps == [f"step={i}" for i in sorted(range(1, 11), key=str)]
+
+
+@pytest.mark.parametrize("fn,profile", [
+    (jobs.pagerank_matrix, "matrix"), (jobs.pagerank_adjacency, "adjacency"),
+    (jobs.pagerank_open, "open"), (jobs.pagerank, "standard"),
+])
+def test_named_pagerank_entry_points(spark, fn, profile):
+    adjacency = spark.createDataFrame(
+        [(i, name, links) for i, (name, links) in enumerate(GRAPH.items())],
+        "line_id long, name string, links array<string>")
+    got = {r.name: r.rank for r in fn(adjacency, iterations=1).collect()}
+    for name, value in EXPECTED[(profile, 1)].items():
+        assert got[name] == pytest.approx(value, abs=1e-6), name
