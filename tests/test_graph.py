@@ -354,3 +354,25 @@ def test_named_pagerank_entry_points(spark, fn, profile):
     got = {r.name: r.rank for r in fn(adjacency, iterations=1).collect()}
     for name, value in EXPECTED[(profile, 1)].items():
         assert got[name] == pytest.approx(value, abs=1e-6), name
+
+
+@pytest.mark.parametrize("profile,job", [
+    ("matrix", jobs.pagerank_matrix_ranks), ("adjacency", jobs.pagerank_adjacency_ranks),
+    ("open", jobs.pagerank_open_ranks),
+])
+def test_profiles_match_brute_force_on_odd_rows(spark, odd_dir, profile, job):
+    pages = _pages_from_dump(jobs._adjacency(spark, odd_dir).collect())
+    expected = _brute_force(pages, profile)
+    got = {r.name: r.rank for r in job(spark, odd_dir).collect()}
+    assert set(got) == set(expected)
+    for name, value in expected.items():
+        assert got[name] == pytest.approx(value, rel=1e-9, abs=1e-15), name
+
+
+def test_standard_ranks_match_brute_force_on_odd_rows(spark, odd_dir):
+    pages = _pages_from_dump(jobs._adjacency(spark, odd_dir).collect())
+    expected = _brute_force_standard(pages)
+    got = {r.name: r.rank for r in jobs.pagerank_standard_ranks(spark, odd_dir).collect()}
+    assert set(got) == set(expected)
+    for name, value in expected.items():
+        assert got[name] == pytest.approx(value, rel=1e-9, abs=1e-15)
