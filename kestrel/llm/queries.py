@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.llm.embedding_duplicates import near_duplicate_vectors
+from kestrel.llm.language_id import fit_language_model, identify_language
 from kestrel.llm.near_duplicates import near_duplicates
+from kestrel.llm.toxicity import fit_toxicity, score_toxicity
 from kestrel.plans.dataset import load
 
 
@@ -17,3 +20,25 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all embeddings at cosine 0.9."""
     return near_duplicate_vectors(load(spark, data_dir, "embeddings"))
+
+
+def _fold(count: int) -> Column:
+    """A document's fold, from its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(count))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learnt from three of four folds."""
+    docs = load(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(_fold(4) != 2))
+    return identify_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of four of five folds."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    labels = load(spark, data_dir, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
+    scored = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
