@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.embedding_duplicates import near_duplicate_vectors
 from kestrel.llm.language_id import fit_language_model, identify_language
 from kestrel.llm.near_duplicates import near_duplicates
+from kestrel.llm.packing import pack_pieces, token_pieces
+from kestrel.llm.secrets import KINDS as SECRET_KINDS
+from kestrel.llm.secrets import find_secrets
+from kestrel.llm.token_store import checksums, read_token_store, write_token_store
+from kestrel.llm.tokens import read_tokenizer
 from kestrel.llm.toxicity import fit_toxicity, score_toxicity
 from kestrel.plans.dataset import load
+from kestrel.session import new_run_dir
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +50,33 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def _byte_tokenizer() -> str:
+    return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def document_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids as ORC and describe what the files hold."""
+    path = new_run_dir(spark, "token-store")
+    write_token_store(load(spark, data_dir, "documents"), path, _byte_tokenizer())
+    return checksums(read_token_store(spark, path))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of sequences of 1024 tokens."""
+    pieces = token_pieces(load(spark, data_dir, "documents"), _byte_tokenizer(), keep_ids=False)
+    return pack_pieces(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by fixed pattern, their digest, and all spans as text."""
+    found = find_secrets(load(spark, data_dir, "documents"))
+    names = F.array(*map(F.lit, SECRET_KINDS))
+
+    def listed(least_kind: int) -> Column:
+        own = F.filter("spans", lambda s: s.kind < least_kind)
+        return F.array_join(F.transform(own, lambda s: F.concat_ws(":", names[s.kind], s.start, s.end)), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{SECRET_KINDS[k]}") for k in range(3)]
+    return found.select("doc_id", *counts, F.sha2(listed(3).cast("binary"), 256).alias("base_sha256"), listed(4).alias("spans"))
