@@ -61,7 +61,16 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end
 
 
 def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
-    """Patterns of lengths and how many sequences follow each; together they use up ``counts``."""
+    """Patterns of lengths and how many sequences follow each; together they use up ``counts``.
+
+    Exact combinations of many short pieces can use up what long ones need, so the plan is made
+    with combinations of up to four, three and two pieces, and the one with fewest sequences wins.
+    """
+    plans = [_plan(counts, capacity, most) for most in (4, 3, 2)]
+    return min(plans, key=lambda plan: sum(copies for _, copies in plan))
+
+
+def _plan(counts: dict[int, int], capacity: int, most: int) -> list[tuple[tuple[int, ...], int]]:
     left = np.zeros(capacity + 1, np.int64)
     for length, count in counts.items():
         left[length] = count
@@ -86,9 +95,9 @@ def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int,
     for a in range(capacity - 1, 0, -1):  # the longest first, as they have the fewest complements
         if left[a]:  # the complement of a length is another one ...
             take(a, capacity - a)
-        if left[a]:  # ... or a sum of two ...
+        if left[a] and most > 2:  # ... or a sum of two ...
             pairs(capacity - a, a)
-        for b in range(min(a, capacity - a - 2), 0, -1):  # ... or of three
+        for b in range(min(a, capacity - a - 2) if most > 3 else 0, 0, -1):  # ... or of three
             if not left[a]:
                 break
             if left[b]:

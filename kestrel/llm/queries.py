@@ -11,6 +11,7 @@ from kestrel.llm.embedding_duplicates import near_duplicate_vectors
 from kestrel.llm.language_id import fit_language_model, identify_language
 from kestrel.llm.near_duplicates import near_duplicates
 from kestrel.llm.packing import pack_pieces, token_pieces
+from kestrel.llm.pseudonyms import pseudonymise
 from kestrel.llm.secrets import KINDS as SECRET_KINDS
 from kestrel.llm.secrets import find_secrets
 from kestrel.llm.token_store import checksums, read_token_store, write_token_store
@@ -80,3 +81,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{SECRET_KINDS[k]}") for k in range(3)]
     return found.select("doc_id", *counts, F.sha2(listed(3).cast("binary"), 256).alias("base_sha256"), listed(4).alias("spans"))
+
+
+def pseudonym_key() -> bytes:
+    """The key in PSEUDONYM_KEY; without it a public one, whose pseudonyms anybody can undo."""
+    return os.environ.get("PSEUDONYM_KEY", "set PSEUDONYM_KEY to a secret").encode()[:64]
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced, and how many values were."""
+    return pseudonymise(load(spark, data_dir, "documents").select("doc_id", "text"), pseudonym_key())
