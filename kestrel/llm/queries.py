@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.decontamination import find_benchmark_passages
 from kestrel.llm.embedding_duplicates import near_duplicate_vectors
 from kestrel.llm.language_id import fit_language_model, identify_language
 from kestrel.llm.near_duplicates import near_duplicates
@@ -91,3 +92,8 @@ def pseudonym_key() -> bytes:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced, and how many values were."""
     return pseudonymise(load(spark, data_dir, "documents").select("doc_id", "text"), pseudonym_key())
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, and where."""
+    return find_benchmark_passages(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
