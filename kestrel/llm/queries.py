@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.decontamination import find_benchmark_passages
 from kestrel.llm.embedding_duplicates import near_duplicate_vectors
 from kestrel.llm.language_id import fit_language_model, identify_language
+from kestrel.llm.language_model import read_ranks, score_texts
 from kestrel.llm.near_duplicates import near_duplicates
 from kestrel.llm.packing import pack_pieces, token_pieces
 from kestrel.llm.pseudonyms import pseudonymise
@@ -54,20 +55,21 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
-def _byte_tokenizer() -> str:
+def byte_tokenizer() -> str:
+    """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
     return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def document_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids as ORC and describe what the files hold."""
     path = new_run_dir(spark, "token-store")
-    write_token_store(load(spark, data_dir, "documents"), path, _byte_tokenizer())
+    write_token_store(load(spark, data_dir, "documents"), path, byte_tokenizer())
     return checksums(read_token_store(spark, path))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of sequences of 1024 tokens."""
-    pieces = token_pieces(load(spark, data_dir, "documents"), _byte_tokenizer(), keep_ids=False)
+    pieces = token_pieces(load(spark, data_dir, "documents"), byte_tokenizer(), keep_ids=False)
     return pack_pieces(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
@@ -97,3 +99,10 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark, and where."""
     return find_benchmark_passages(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learnt from four of five folds."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    scores = score_texts(load(spark, data_dir, "documents"), ranks, training=_fold(5) != 1)
+    return scores.select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
