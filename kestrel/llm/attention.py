@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Targets scored in each window, and the earlier tokens it sees at least.
-STRIDE, CONTEXT = 32, 16
+STRIDE, CONTEXT = 48, 16
 LENGTH = STRIDE + CONTEXT
 WIDTH = 16
 
@@ -58,17 +58,28 @@ class AttentionModel:
         np.exp(attention, out=attention)
         attention /= attention.sum(axis=2, keepdims=True)
         both = np.concatenate([x[:, CONTEXT:], attention @ value], axis=2)
-        mixed = np.tanh(both @ w["mix"] + w["mix_bias"])
+        mixed = both @ w["mix"] + w["mix_bias"]
+        mixed /= 1 + np.abs(mixed)
         return x, query, key, value, attention, both, mixed, mixed @ w["out"] + w["out_bias"]
 
     def log_likelihoods(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log likelihood of every target's class; 0 where there is no target."""
         logits = self._forward(inputs)[-1]
         chosen = np.take_along_axis(logits, np.maximum(targets, 0)[:, :, None], axis=2)[:, :, 0]
-        top = logits.max(axis=2)
-        logits -= top[:, :, None]
+        top = np.float32(self._greatest_logit())
+        if top < 60:  # no exponential can overflow, so there is no need to look for each greatest logit
+            top = np.float32(0)
+        else:
+            top = logits.max(axis=2, keepdims=True)
+            logits -= top
+            top = top[:, :, 0]
         np.exp(logits, out=logits)
-        return np.where(targets >= 0, chosen - top - np.log(logits.sum(axis=2)), 0)
+        total = logits.reshape(-1, self.classes) @ np.ones(self.classes, np.float32)
+        return np.where(targets >= 0, chosen - top - np.log(total.reshape(targets.shape)), 0)
+
+    def _greatest_logit(self) -> float:
+        """No logit can be further from 0: what it sums up lies between -1 and 1."""
+        return float((np.abs(self.weights["out"]).sum(axis=0) + np.abs(self.weights["out_bias"])).max())
 
     def _gradients(self, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
         w, d = self.weights, WIDTH
@@ -79,7 +90,7 @@ class AttentionModel:
         error[b, t, targets[b, t]] -= 1
         error *= (targets >= 0)[:, :, None] / np.float32(max(len(b), 1))
         g = {"out": np.tensordot(mixed, error, ((0, 1), (0, 1))), "out_bias": error.sum(axis=(0, 1))}
-        back = (error @ w["out"].T) * (1 - mixed ** 2)
+        back = (error @ w["out"].T) * (1 - np.abs(mixed)) ** 2
         g["mix"], g["mix_bias"] = np.tensordot(both, back, ((0, 1), (0, 1))), back.sum(axis=(0, 1))
         back = back @ w["mix"].T
         to_x = np.zeros_like(x)

@@ -35,6 +35,8 @@ SAMPLE_TEXTS, STEPS, BATCH_WINDOWS = 1_500, 600, 128
 FREQUENT = 2e-6
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among word hashes
 _PENDING = 1_000_000
+#: Few enough for their logits to stay in a core's cache.
+_WINDOWS_AT_ONCE = 32
 
 
 def read_ranks(path: str) -> bytes:
@@ -86,8 +88,8 @@ class LanguageModel:
         classes = self.class_of[ids]
         sequence, start = windows(np.diff(first))
         total = np.add.reduceat(self.share[ids], first[:-1])
-        for cut in range(0, len(sequence), 512):
-            own = slice(cut, cut + 512)
+        for cut in range(0, len(sequence), _WINDOWS_AT_ONCE):
+            own = slice(cut, cut + _WINDOWS_AT_ONCE)
             inputs, targets = window_inputs(classes, first, sequence[own], start[own], self.attention.classes)
             found = self.attention.log_likelihoods(inputs, targets).sum(axis=1, dtype=np.float64)
             total += np.bincount(sequence[own], found, len(total))
@@ -245,14 +247,21 @@ def score_texts(docs: DataFrame, ranks: bytes, training: Column, id_col: str = "
                 at = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
                 n = np.where(key[at] == wanted, count[at], 0)
                 own, where = np.unique(row, return_inverse=True)
-                yield pa.record_batch([pa.array(own), pa.array(np.bincount(where, n > 0).astype(np.int64)),
-                                       pa.array(np.bincount(where, np.log10(n + 0.5))), pa.array(np.bincount(where))],
-                                      names=["row", "more_known", "more_base", "looked_up"])
+                values = np.stack([np.bincount(where, n > 0), np.bincount(where, np.log10(n + 0.5)), np.bincount(where)], axis=1)
+                yield _rows([*_by_bin(own.view(np.uint64) << np.uint64(32), values, bins)], ["bin", "rows", "sums"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, ["bin"]):
+            row, values = (np.frombuffer(b"".join(group.column(c).to_pylist()), kind) for c, kind in (("rows", np.int64), ("sums", np.float64)))
+            own, where = np.unique(row >> 32, return_inverse=True)
+            known, base, looked = (np.bincount(where, v) for v in values.reshape(-1, 3).T)
+            yield pa.record_batch([pa.array(own), pa.array(known.astype(np.int64)), pa.array(base), pa.array(looked.astype(np.int64))],
+                                  names=["row", "more_known", "more_base", "looked_up"])
 
     rare = scored.where("bin >= 0").select("bin", "keys", "rows", F.lit(None).cast("binary").alias("counts"))
     both = rare.unionAll(words.select("bin", "keys", F.lit(None).cast("binary"), "counts"))
-    more = (in_groups(both, ["bin"]).mapInArrow(look_up, "row long, more_known long, more_base double, looked_up long")
-            .groupBy("row").agg(*(F.sum(c).alias(c) for c in ("more_known", "more_base", "looked_up"))))
+    found = in_groups(both, ["bin"]).mapInArrow(look_up, "bin long, rows binary, sums binary")
+    more = in_groups(found, ["bin"]).mapInArrow(add_up, "row long, more_known long, more_base double, looked_up long")
     zero = {"more_known": 0, "more_base": 0.0, "looked_up": 0}
     unseen = float(np.log10(0.5))  # words in bins without any training word
     return (scored.where("bin = -1").drop("bin", "keys", "rows").join(more, "row", "left").fillna(zero)
