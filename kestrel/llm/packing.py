@@ -39,20 +39,26 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, seen = encoder_for(tokenizer.value), TaskContext.get().partitionId(), defaultdict(int)
-        names = ["doc_id", "piece", "start", "length", "ids_crc32", "nth", *(["ids"] if keep_ids else [])]
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "nth"]
         for batch in batches:
             for block in blocks(batch, "text"):
-                rows = []
+                rows, kept = [], []
                 for doc, text in zip(block.column("doc_id").to_pylist(), block.column("text").to_pylist()):
                     ids = encoder.encode(text) + end
                     n = len(ids) // 4
                     cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                         own = ids[4 * a:4 * b]
-                        rows.append((doc, k, a, b - a, crc32(own), seen[b - a],
-                                     *([np.frombuffer(own, "<i4")] if keep_ids else [])))
+                        rows.append((doc, k, a, b - a, crc32(own), seen[b - a]))
                         seen[b - a] += 1
-                yield pa.record_batch([pa.array(c) for c in [*zip(*rows), [part] * len(rows)]], names=[*names, "part"])
+                        if keep_ids:
+                            kept.append(own)
+                columns = dict(zip(names, map(pa.array, zip(*rows))))
+                if keep_ids:
+                    ends = np.cumsum([0, *(len(x) // 4 for x in kept)], dtype=np.int32)
+                    values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(kept))])
+                    columns["ids"] = pa.ListArray.from_arrays(pa.array(ends), values)
+                yield pa.record_batch([*columns.values(), pa.array([part] * len(rows))], names=[*columns, "part"])
 
     fields = "doc_id long, piece long, start long, length long, ids_crc32 long, nth long, " + "ids array<int>, " * keep_ids
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))

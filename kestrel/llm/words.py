@@ -89,7 +89,7 @@ def split_words(texts: pa.Array) -> Words:
     return Words(hashes, np.searchsorted(start, offsets), start, end, data)
 
 
-def blocks(batch: pa.RecordBatch, column: str, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def blocks(batch: pa.RecordBatch, column: str, size: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about ``size`` bytes of text, to bound a worker's memory.
 
     No text is cut: one longer than ``size`` makes a slice of its own size.
