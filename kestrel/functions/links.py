@@ -12,7 +12,7 @@ def form_url_decode(c: Column) -> Column:
     Falls back to the text unchanged when some '%' is not followed by two hex
     digits, the case where the decoder raises.
     """
-    return F.coalesce(F.try_url_decode(c), c)
+    return F.when(c.rlike("%(?![0-9A-Fa-f]{2})"), c).otherwise(F.coalesce(F.try_url_decode(c), c))
 
 
 def article_name(href: Column, suffix: str = ".html") -> Column:

@@ -7,5 +7,4 @@ graph           distinct pages, dense ids, edges, real links, sparse transition
 ranking         matrix-vector products, rank steps, the rank loop and its stored state, top k
 classify        checklist labels, feature slots, split, random forest, error rate
 xml_links       the per-page scan run inside mapInArrow
-frequent_items  the per-task frequent-item summary run inside mapInArrow
 """

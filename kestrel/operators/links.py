@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.links import article_name
 from kestrel.functions.shipping import ship_by_value
 from kestrel.operators import xml_links
-from kestrel.session import spread_small_input
+from kestrel.session import parse_partitions
 
 ARTICLE_NAME_PATTERN = "^([^~]+)$"
 
@@ -23,15 +23,18 @@ def filter_pages(pages: DataFrame, pattern: str = ARTICLE_NAME_PATTERN) -> DataF
     return pages.where(F.col("name").rlike(pattern))
 
 
-def extract_links(pages: DataFrame) -> DataFrame:
+def extract_links(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """(line_id, name, n_chars, hrefs, well_formed) per page, by a strict XML scan.
 
     ``hrefs`` are the anchor targets inside the content scope in document
-    order, null when the page is not well-formed XML.
+    order, null when the page is not well-formed XML. ``partitions`` deals the
+    pages out before the scan; by default the session setting decides.
     """
     ship_by_value(xml_links)
-    narrow = spread_small_input(pages.select("line_id", "name", "html",
-                                            F.length("html").alias("n_chars")))
+    narrow = pages.select("line_id", "name", "html", F.length("html").alias("n_chars"))
+    partitions = partitions or parse_partitions(pages.sparkSession)
+    if partitions and not pages.isStreaming:
+        narrow = narrow.repartition(partitions)
     return narrow.mapInArrow(xml_links.scan_batches, xml_links.OUTPUT_SCHEMA)
 
 

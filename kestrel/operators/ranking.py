@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +38,6 @@ from pyspark.sql import functions as F
 from kestrel.session import cut_lineage, new_run_dir
 from kestrel.sources.tables import write_bucketed_table
 
-# Largest rank vector (rows) shipped whole to every task by the 'row' strategy.
-MAX_BROADCAST_VECTOR_ROWS = 20_000_000
-
 
 def initial_ranks(nodes: DataFrame, n: int) -> DataFrame:
     """Every node starts at 1/n: (id, rank, dangling)."""
@@ -52,22 +50,19 @@ def dangling_mass(ranks: DataFrame) -> DataFrame:
                                 F.lit(0.0)).alias("mass"))
 
 
-def matvec(matrix: DataFrame, vector: DataFrame, strategy: str = "column",
-           vector_rows: int | None = None) -> DataFrame:
+def matvec(matrix: DataFrame, vector: DataFrame, strategy: str = "column") -> DataFrame:
     """Sparse product: (id, value) with value = sum of weight * x(src) over cells in row id.
 
-    ``strategy='row'`` ships the whole vector to every task (broadcast hash
-    join) and sums each row's dot product; it falls back to the shuffle join
-    when ``vector_rows`` is unknown or above ``MAX_BROADCAST_VECTOR_ROWS``.
-    ``strategy='column'`` joins on the column id by shuffle, forming partial
-    products per column before the per-row sum. Only rows with at least one
-    cell appear.
+    ``strategy='row'`` leaves the join to adaptive execution, which ships a
+    small vector whole to every task. ``strategy='column'`` joins on the column
+    id with a hash table of each partition's share of the vector, so a matrix
+    bucketed by that id is neither shuffled nor sorted. Only rows with at least
+    one cell appear.
     """
     x = vector.select(F.col("id").alias("src"), F.col("rank").alias("x"))
-    if strategy == "row":
-        if vector_rows is not None and vector_rows <= MAX_BROADCAST_VECTOR_ROWS:
-            x = F.broadcast(x)
-    elif strategy != "column":
+    if strategy == "column":
+        x = x.hint("shuffle_hash")
+    elif strategy != "row":
         raise ValueError(f"unknown strategy {strategy!r}: use 'row' or 'column'")
     return (
         matrix.join(x, "src")
@@ -76,13 +71,9 @@ def matvec(matrix: DataFrame, vector: DataFrame, strategy: str = "column",
     )
 
 
-def matvec_by_row(matrix: DataFrame, vector: DataFrame, vector_rows: int) -> DataFrame:
-    """The product as one dot product per row, the whole vector shipped to every task.
-
-    ``vector_rows`` is the vector's row count, the size check behind the
-    broadcast; above ``MAX_BROADCAST_VECTOR_ROWS`` the shuffle join is used.
-    """
-    return matvec(matrix, vector, "row", vector_rows)
+def matvec_by_row(matrix: DataFrame, vector: DataFrame) -> DataFrame:
+    """The product as one dot product per row, a small vector being shipped to every task."""
+    return matvec(matrix, vector, "row")
 
 
 def matvec_by_column(matrix: DataFrame, vector: DataFrame) -> DataFrame:
@@ -91,9 +82,9 @@ def matvec_by_column(matrix: DataFrame, vector: DataFrame) -> DataFrame:
 
 
 def rank_step(ranks: DataFrame, matrix: DataFrame, damping: float, teleport: float,
-              share: float, strategy: str = "column", n_nodes: int | None = None) -> DataFrame:
+              share: float, strategy: str = "column") -> DataFrame:
     """One update of (id, rank, dangling); nodes without in-links keep only the constant terms."""
-    contrib = matvec(matrix, ranks, strategy, n_nodes)
+    contrib = matvec(matrix, ranks, strategy)
     mass = F.broadcast(dangling_mass(ranks))
     return (
         ranks.select("id", "dangling")
@@ -149,6 +140,10 @@ class RankState:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def of_run(self, fingerprint: str) -> RankState:
+        """The state of one graph and recurrence; others under the same path are left alone."""
+        return RankState(self.spark, f"{self.path}/run={fingerprint}")
+
     def last_step(self) -> int:
         try:
             row = self.spark.read.parquet(f"{self.path}/progress").agg(F.max("step")).first()
@@ -166,6 +161,14 @@ class RankState:
         return self.load(step)
 
 
+def _fingerprint(nodes: DataFrame, matrix: DataFrame, rec: Recurrence) -> str:
+    """Tells runs apart that may not share stored ranks: their graph and recurrence."""
+    def content(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)"))).first())
+
+    return sha256(repr((content(nodes), content(matrix), rec)).encode()).hexdigest()[:16]
+
+
 def rank_loop(nodes: DataFrame, matrix: DataFrame, rec: Recurrence, iterations: int = 10,
               strategy: str = "column", state: RankState | None = None,
               tolerance: float | None = None,
@@ -173,27 +176,28 @@ def rank_loop(nodes: DataFrame, matrix: DataFrame, rec: Recurrence, iterations:
               trace: list[tuple[int, float, float]] | None = None) -> tuple[DataFrame, int]:
     """Run the recurrence; returns (ranks, completed steps).
 
-    With ``state`` the loop resumes from the last stored step and stores every
+    With ``state`` the loop resumes from the last step stored for the same graph
+    and recurrence (or from step ``iterations`` if that is earlier) and stores every
     completed step. With ``tolerance`` it stops early once the L1 change of a
     step falls below it (``iterations`` is then the step limit). A ``trace``
     list receives (step, L1 change, total rank) after every step: two scalars
     from one aggregate over the old and new vectors.
     """
     spark = nodes.sparkSession
-    n_nodes = None
-    if strategy == "row":
-        n_nodes = nodes.count()
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     matrix_dir = f"{state.path}/matrix" if state else new_run_dir(spark, "rank-matrix")
-    matrix = write_bucketed_table(matrix, matrix_dir, "src", buckets)
-    step = state.last_step() if state else 0
+    table = write_bucketed_table(matrix, matrix_dir, "src", buckets)
+    matrix = spark.table(table)
+    if state:
+        state = state.of_run(_fingerprint(nodes, matrix, rec))
+    step = min(state.last_step(), iterations) if state else 0
     if step > 0:
         ranks = state.load(step)
     else:
         ranks = cut_lineage(initial_ranks(nodes, rec.n))
     while step < iterations:
         step += 1
-        new = rank_step(ranks, matrix, rec.damping, rec.teleport(step), rec.share, strategy, n_nodes)
+        new = rank_step(ranks, matrix, rec.damping, rec.teleport(step), rec.share, strategy)
         new = state.save(new, step) if state else cut_lineage(new)
         if on_step:
             on_step(step, new)
@@ -208,6 +212,7 @@ def rank_loop(nodes: DataFrame, matrix: DataFrame, rec: Recurrence, iterations:
                 break
         else:
             ranks = new
+    spark.sql(f"DROP TABLE {table}")
     return ranks, step
 
 

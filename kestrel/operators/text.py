@@ -8,15 +8,12 @@ shuffle, which keeps very frequent words from becoming a hot key.
 
 from __future__ import annotations
 
-import functools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.shipping import ship_by_value
 from kestrel.functions.text import tokens
-from kestrel.operators import frequent_items
-from kestrel.session import cut_lineage
 
 
 def tokenize(df: DataFrame, col: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -82,25 +79,19 @@ def approx_distinct_words(df: DataFrame, col: str = "value", rsd: float = 0.01)
 
 
 def approx_top_words(df: DataFrame, col: str = "value", support: float = 0.0015,
-                     capacity: int = 5000) -> DataFrame:
-    """Frequent tokens with approximate counts, from bounded per-task summaries.
-
-    Every task keeps at most ``capacity`` counters (see ``frequent_items``);
-    summed over tasks, a word's estimate is at most its true count and at
-    least its true count minus T / (capacity + 1), T the total token count.
-    Rows whose estimate reaches ``support * T`` are returned as (word, n_est).
-    With the defaults, words with at least 0.2% of T always appear, words
-    under 0.1% never do, and estimates are within 0.02% of T.
+                     capacity: int = 10_000) -> DataFrame:
+    """Frequent tokens with approximate counts, from a mergeable sketch of bounded size.
+
+    The sketch tracks ``capacity`` tokens; its estimates are off by a small
+    share of the total token count T that shrinks with ``capacity``. Rows whose
+    estimate reaches ``support * T`` are returned as (word, n_est); there can be
+    1 / support of them at most.
     """
-    ship_by_value(frequent_items)
-    summarize = functools.partial(frequent_items.summarize, capacity=capacity)
-    summaries = words(df, col).mapInArrow(summarize, frequent_items.SUMMARY_SCHEMA)
-    # At most (tasks x capacity) rows: materialised once so the corpus is read a single time.
-    merged = cut_lineage(summaries.groupBy("item", "is_total").agg(F.sum("n").alias("n")))
-    total = merged.where(F.col("is_total")).agg(F.sum("n").alias("total"))
+    most = math.ceil(1.5 / support)
+    top = words(df, col).agg(F.expr(f"approx_top_k(word, {most}, {max(capacity, most)})").alias("top"),
+                             F.count("word").alias("total"))
     return (
-        merged.where(~F.col("is_total"))
-        .crossJoin(F.broadcast(total))
-        .where(F.col("n") >= F.col("total") * F.lit(support))
-        .select(F.col("item").alias("word"), F.col("n").cast("long").alias("n_est"))
+        top.select("total", F.inline("top").alias("word", "n_est"))
+        .where(F.col("n_est") >= F.col("total") * F.lit(support))
+        .select("word", F.col("n_est").cast("long").alias("n_est"))
     )

@@ -16,6 +16,7 @@ be shipped to executors by value.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from xml.parsers import expat
 
@@ -26,6 +27,12 @@ CONTAINER_ID = "bodycontent"
 OUTPUT_SCHEMA = "line_id long, name string, n_chars int, hrefs array<string>, well_formed boolean"
 
 
+#: A document type declaration before the first element, with its external identifier apart.
+_EXTERNAL_TYPE = re.compile(
+    r"""\A((?:[^<]|<[?]|<!--.*?-->)*<!DOCTYPE\s+[^\s>\[]+)\s+(?:PUBLIC\s+(?:"[^"]*"|'[^']*')|SYSTEM)\s+(?:"[^"]*"|'[^']*')""",
+    re.DOTALL)
+
+
 class _IllFormed(Exception):
     pass
 
@@ -34,6 +41,8 @@ def scan_markup(markup: str | None, container_id: str = CONTAINER_ID) -> tuple[l
     """(hrefs, well_formed) for one page; hrefs is None when ill-formed."""
     if markup is None:
         return None, False
+    # With an external type the parser would silently skip undeclared entities in attributes.
+    markup = _EXTERNAL_TYPE.sub(r"\1", markup, count=1)
     hrefs: list[str] = []
     scopes: list[bool] = []
     open_scopes = 0

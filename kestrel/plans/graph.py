@@ -123,7 +123,7 @@ class PageGraph:
     @cached_property
     def real_edges(self) -> DataFrame:
         """Id-encoded links to real pages, materialised."""
-        return cut_lineage(g.real_id_edges(self.pages_ids, self.vertices))
+        return cut_lineage(g.real_id_edges(self.pages_ids, self.vertices).select("src", "dst", "raw_degree"))
 
     def matrix(self, degree: str = "real") -> DataFrame:
         return g.transition_matrix(self.real_edges, degree)
@@ -145,7 +145,7 @@ class PageGraph:
               trace: list | None = None) -> tuple[DataFrame, DataFrame, int]:
         """(ranks (id, rank, dangling), names (id, name), steps) for one profile."""
         n = self.n_pages
-        if n == 0:
+        if n == 0 and profile != "adjacency":  # that one fails below, as no page has a link
             empty = self.spark.createDataFrame([], "id long, rank double, dangling boolean")
             return empty, self.vertices.select("id", "name"), 0
         if profile == "standard":
@@ -418,7 +418,7 @@ def _ranking_job(spark: SparkSession, data_dir: str, profile: str, k: int, itera
     ranks, names, _ = graph.ranks(profile, iterations)
     named = ranks.join(names, "id").select("name", "rank")
     write_table(top_k(named, "rank", k, ("name",)), out, "top")
-    top = read_table(spark, out, "top")
+    top = read_table(spark, out, "top").orderBy(*_report_order())
     write_report(top, f"{out}/report", layout, "name", "rank", order_by=_report_order())
     return top
 
@@ -455,6 +455,12 @@ def pagerank_matrix_job(spark: SparkSession, data_dir: str, strategy: str = "row
     if strategy not in ("row", "column"):
         raise ValueError(f"unknown strategy {strategy!r}: use 'row' or 'column'")
     out = output_dir or new_run_dir(spark, "pagerank-matrix")
+    store_graph(spark, data_dir, out)
+    return top_of_stored_graph(spark, out, strategy, k, iterations)
+
+
+def store_graph(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Parse the dump once and store its adjacency, page ids, dangling ids and matrix in ``out``."""
     graph = PageGraph(build_adjacency_table(spark, data_dir, out))
     write_graph({
         "vertices": graph.vertices.select("name", "id"),
@@ -462,10 +468,15 @@ def pagerank_matrix_job(spark: SparkSession, data_dir: str, strategy: str = "row
         "matrix": graph.matrix("real").select(F.col("dst").alias("row"), F.col("src").alias("col"),
                                               "weight"),
     }, out)
+
+
+def top_of_stored_graph(spark: SparkSession, out: str, strategy: str = "column", k: int = 100,
+                        iterations: int = 10) -> DataFrame:
+    """The k highest-ranked pages of a graph that ``store_graph`` left in ``out``; the dump is not read."""
     ranks = rank_stored_graph(spark, out, iterations, strategy)
     named = ranks.join(read_table(spark, out, "vertices"), "id").select("name", "rank")
     write_table(top_k(named, "rank", k, ("name",)), out, "top")
-    top = read_table(spark, out, "top")
+    top = read_table(spark, out, "top").orderBy(*_report_order())
     write_report(top, f"{out}/report", "key_value", "name", "rank", order_by=_report_order())
     return top
 
@@ -489,3 +500,21 @@ def rank_stored_graph(spark: SparkSession, folder: str, iterations: int = 10,
     state = rk.RankState(spark, f"{folder}/state")
     ranks, _ = rk.rank_loop(nodes, matrix, rk.conserving(n, damping), iterations, strategy, state)
     return ranks
+
+
+def stored_graph_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dump's graph, then rank it from the stored tables alone."""
+    out = new_run_dir(spark, "stored-graph")
+    store_graph(spark, data_dir, out)
+    return top_of_stored_graph(spark, out)
+
+
+def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its real links, and how many of them point to another page that links back."""
+    graph = page_graph(spark, data_dir)
+    pairs = graph.real_edges.groupBy("src", "dst").agg(F.count("*").alias("n"))
+    back = pairs.where("src != dst").select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("mutual"))
+    counts = (pairs.join(back, ["src", "dst"], "left").groupBy("src")
+              .agg(F.sum("n").alias("n_links"), F.sum(F.when(F.col("mutual") == 1, F.col("n"))).alias("n_reciprocal")))
+    return (graph.vertices.select("name", F.col("id").alias("src")).join(counts, "src", "left")
+            .select("name", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_links", "n_reciprocal"))))

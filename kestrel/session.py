@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "kestrel",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "kestrel",
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A session with adaptive execution (and skew-join splitting) on, the web UI off,
-    and streaming state kept in RocksDB so it can outgrow executor memory."""
+    and streaming state kept in RocksDB so it can outgrow executor memory.
+
+    Master and shuffle partitions are those of the submitted application unless given here.
+    """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -36,6 +37,10 @@ def build_session(master: str = "local[*]", app_name: str = "kestrel",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()
@@ -92,14 +97,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer splits than cores.
+def parse_partitions(spark: SparkSession) -> int | None:
+    """Partitions that costly parsing is dealt over, from ``spark.kestrel.parsePartitions``.
 
-    A large input already arrives in many splits and is returned unchanged (no
-    extra shuffle); a small one held in a single file split would otherwise
-    keep every core but one idle in the heavy step that follows.
+    Unset, rows stay in their input splits, which suits inputs of many splits.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    value = spark.conf.get("spark.kestrel.parsePartitions", None)
+    return int(value) if value else None

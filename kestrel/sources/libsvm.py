@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.numbers import parse_decimal
+
 
 def write_libsvm_lines(lines: DataFrame, path: str, col: str = "line") -> None:
     """Write pre-rendered LIBSVM lines as text part files, replacing earlier output."""
@@ -19,12 +21,15 @@ def write_libsvm(examples: DataFrame, path: str, label: str = "label", features:
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int, as_array: bool = True) -> DataFrame:
-    """Load LIBSVM files as ``label double`` and fixed-width ``features``.
+    """Load LIBSVM files as ``label double`` and fixed-width ``features``, one row per line.
 
-    Absent indices read as 0.0. With ``as_array`` the vector becomes an
-    ``array<double>``; otherwise the ML vector is kept.
+    Absent indices and values that are not numbers read as 0.0, so no line is
+    lost to one odd field. With ``as_array`` the features are an
+    ``array<double>``; otherwise an ML vector.
     """
-    df = spark.read.format("libsvm").option("numFeatures", str(num_features)).load(path)
-    if as_array:
-        df = df.select("label", vector_to_array("features").alias("features"))
-    return df
+    terms = F.split("value", " ")
+    value = F.transform(F.sequence(F.lit(1), F.lit(num_features)), lambda i: F.coalesce(
+        parse_decimal(F.substring_index(F.get(
+            F.filter(terms, lambda t: t.startswith(F.concat(i.cast("string"), F.lit(":")))), F.lit(0)), ":", -1)), F.lit(0.0)))
+    df = spark.read.text(path).select(parse_decimal(terms[0]).alias("label"), value.alias("features"))
+    return df if as_array else df.select("label", array_to_vector("features").alias("features"))

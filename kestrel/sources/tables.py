@@ -30,10 +30,6 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
     return {name: write_table(df, folder, name) for name, df in tables.items()}
 
 
-def read_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, folder, name) for name in names}
-
-
 def write_predictions(predictions: DataFrame, path: str, single_file: bool = False,
                       id_col: str = "event_id", prediction_col: str = "prediction") -> None:
     """Headerless ``id,prediction`` CSV, replacing earlier output.
@@ -47,16 +43,15 @@ def write_predictions(predictions: DataFrame, path: str, single_file: bool = Fal
     out.write.mode("overwrite").option("header", "false").csv(path)
 
 
-def write_bucketed_table(df: DataFrame, path: str, key: str, num_buckets: int) -> DataFrame:
-    """Store ``df`` at ``path`` bucketed and sorted by ``key``; return the registered table.
+def write_bucketed_table(df: DataFrame, path: str, key: str, num_buckets: int) -> str:
+    """Store ``df`` at ``path`` bucketed and sorted by ``key``; return its name in the catalog.
 
-    Joins on ``key`` against the returned table reuse its bucket layout, so
-    the stored side is never shuffled again (only the other side is). Callers
-    that hash-partition ``df`` by ``key`` into ``num_buckets`` partitions first
-    get exactly one file per bucket. The table is registered in the session
-    catalog under a unique name, as an external table at ``path``.
+    Joins on ``key`` against the table reuse its bucket layout, so
+    the stored side is never shuffled again (only the other side is). Rows are
+    partitioned by ``key`` first, so each bucket is one file. The table is registered in the session
+    catalog under a unique name, as an external table at ``path``: dropping it keeps the files.
     """
     name = f"kestrel_{uuid.uuid4().hex}"
-    (df.write.mode("overwrite").bucketBy(num_buckets, key).sortBy(key)
+    (df.repartition(num_buckets, key).write.mode("overwrite").bucketBy(num_buckets, key).sortBy(key)
      .option("path", path).saveAsTable(name))
-    return df.sparkSession.table(name)
+    return name

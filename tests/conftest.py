@@ -14,6 +14,7 @@ def spark():
     session = build_session(
         "local[8]", "kestrel-tests", shuffle_partitions=8,
         spark__checkpoint__dir=ckpt,
+        spark__kestrel__parsePartitions="8",
         spark__driver__memory="8g",
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -329,6 +329,53 @@ def test_resolved_links_match_python_decoding(spark, request, dataset):
     assert not mismatches, mismatches[:5]
 
 
+def _page(name, *targets):
+    links = "".join(f'<a href="../../articles/x/{t}.html">t</a>' for t in targets)
+    return f'{name}:<html><div id="bodyContent">{links}</div></html>'
+
+
+def _dump(spark, folder, *lines):
+    rows = [(i, "f", line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "line_id long, file string, line string").write.parquet(f"{folder}/page_dump.parquet")
+    return folder
+
+
+def test_matrix_job_never_reuses_ranks_of_another_dump_or_step(spark):
+    from kestrel.session import new_run_dir
+    first = _dump(spark, new_run_dir(spark, "dump"), _page("A", "B"), _page("B", "A", "C"), _page("C", "A"))
+    second = _dump(spark, new_run_dir(spark, "dump"), _page("A", "D"), _page("B", "D"), _page("D", "A"))
+    out = new_run_dir(spark, "shared-output")
+    for dump, steps in ((first, 10), (second, 10), (second, 1)):
+        got = jobs.pagerank_matrix_job(spark, dump, "column", iterations=steps, output_dir=out).collect()
+        assert got == jobs.pagerank_matrix_job(spark, dump, "column", iterations=steps).collect()
+        assert [r.rank for r in got] == sorted((r.rank for r in got), reverse=True)
+
+
+def test_adjacency_recurrence_fails_without_any_page(spark):
+    from kestrel.session import new_run_dir
+    with pytest.raises(ValueError, match="no page has a link"):
+        jobs.pagerank_adjacency_ranks(spark, _dump(spark, new_run_dir(spark, "dump"), ""))
+
+
+def test_reciprocal_links(spark):
+    from kestrel.session import new_run_dir
+    dump = _dump(spark, new_run_dir(spark, "dump"), _page("A", "B", "B", "C", "Z"), _page("B", "C"),
+                 _page("C", "A", "C"), _page("D"), _page("E", "Z"), _page("F", "D"))
+    got = {r.name: (r.n_links, r.n_reciprocal) for r in jobs.reciprocal_links(spark, dump).collect()}
+    assert got == {"A": (3, 1), "B": (1, 0), "C": (2, 1), "D": (0, 0), "E": (0, 0), "F": (1, 0)}
+
+
+@pytest.mark.parametrize("doctype", [
+    '<!DOCTYPE html PUBLIC "-//W3C//DTD XHTML 1.0 Strict//EN" "http://example.org/xhtml1-strict.dtd">',
+    "<!DOCTYPE html SYSTEM 'about:legacy-compat'>", "<!DOCTYPE html>", ""])
+def test_undeclared_entities_make_a_page_ill_formed_under_any_doctype(doctype):
+    from kestrel.operators.xml_links import scan_markup
+    page = '<?xml version="1.0"?>\n<!-- c -->' + doctype + '<html><div id="bodyContent"><a href="./A%sB.html">%s</a></div></html>'
+    assert scan_markup(page % ("&nbsp;", "")) == (None, False)
+    assert scan_markup(page % ("", "&nbsp;")) == (None, False)
+    assert scan_markup(page % ("&amp;", "&amp;")) == (["./A&B.html"], True)
+
+
 def test_matrix_job_resumes_in_its_output_folder(spark, sf001):
     from kestrel.session import new_run_dir
     out = new_run_dir(spark, "matrix-resume")
@@ -339,7 +386,8 @@ def test_matrix_job_resumes_in_its_output_folder(spark, sf001):
     assert resumed.keys() == fresh.keys()
     for k in fresh:
         assert resumed[k] == pytest.approx(fresh[k], rel=1e-12)
-    steps = sorted(x for x in os.listdir(f"{out}/state/ranks") if x.startswith("step="))
+    run, = (x for x in os.listdir(f"{out}/state") if x.startswith("run="))
+    steps = sorted(x for x in os.listdir(f"{out}/state/{run}/ranks") if x.startswith("step="))
     assert steps == [f"step={i}" for i in sorted(range(1, 11), key=str)]
 
 

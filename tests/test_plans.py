@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
@@ -44,7 +45,8 @@ def test_rank_step_does_not_shuffle_the_matrix(spark, sf001):
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
         g = graph.page_graph(spark, sf001)
-        matrix = write_bucketed_table(g.matrix("real"), new_run_dir(spark, "plan-matrix"), "src", 8)
+        folder = new_run_dir(spark, "plan-matrix")
+        matrix = spark.table(write_bucketed_table(g.matrix("real"), folder, "src", 8))
         ranks = cut_lineage(rk.initial_ranks(g.nodes("no_real_link"), g.n_pages))
         plan = _plan(rk.rank_step(ranks, matrix, 0.85, 0.15 / g.n_pages, 1 / g.n_pages))
     finally:
@@ -53,7 +55,9 @@ def test_rank_step_does_not_shuffle_the_matrix(spark, sf001):
     assert "Bucketed: true" in plan
     scan_line = next(i for i, line in enumerate(plan.splitlines()) if "Bucketed: true" in line)
     above = plan.splitlines()[max(0, scan_line - 2):scan_line]
-    assert not any("Exchange" in line for line in above)
+    assert not any("Exchange" in line or "Sort" in line for line in above)
+    assert "ShuffledHashJoin" in plan
+    assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) <= 8
 
 
 @pytest.mark.parametrize("job", [

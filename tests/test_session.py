@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from unittest import mock
 
 import pytest
@@ -50,3 +53,12 @@ def test_cluster_session_without_setting_fails(spark):
 
 def test_run_dirs_are_unique(spark):
     assert S.new_run_dir(spark, "x") != S.new_run_dir(spark, "x")
+
+
+def test_submitted_master_and_partitions_are_kept():
+    code = ("from kestrel.session import build_session; s = build_session(); "
+            "print(s.sparkContext.master, s.conf.get('spark.sql.shuffle.partitions')); s.stop()")
+    submit = "--master local[2] --conf spark.sql.shuffle.partitions=64 pyspark-shell"
+    done = subprocess.run([sys.executable, "-c", code], env=os.environ | {"PYSPARK_SUBMIT_ARGS": submit},
+                          capture_output=True, text=True, timeout=120)
+    assert done.stdout.split() == ["local[2]", "64"]

@@ -74,3 +74,14 @@ def test_station_year_stream_with_late_arrivals(spark, sf001):
         st.station_means_stream(spark, source, state, keys=("station", "year"), max_files=1)
     got = st.station_means_stream(spark, source, state, keys=("station", "year"))
     assert_matches_sql(got, readings.STATION_YEAR_MEANS_SQL, sf001, "after arrivals and a restart")
+
+
+def test_half_written_snapshot_is_ignored_and_replaced(spark):
+    from kestrel.streaming.sinks import VersionedResult
+    result = VersionedResult(new_run_dir(spark, "snapshots"), ["word"])
+    result.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "word string, n int"), 0)
+    # what a write leaves behind that was cut short after one of its files
+    spark.createDataFrame([("a", 1)], "word string, n int").write.parquet(f"{result.path}/snapshots/upto=0")
+    assert sorted(map(tuple, result.read(spark).select("word", "n").collect())) == [("a", 1), ("b", 2)]
+    assert result.compact(spark) == 0
+    assert sorted(map(tuple, result.read(spark).select("word", "n").collect())) == [("a", 1), ("b", 2)]

@@ -64,26 +64,18 @@ def test_approx_distinct_within_bound(spark, sf001):
     assert abs(est - exact) <= 0.05 * exact
 
 
-@pytest.mark.parametrize("capacity", [50, 5000])
-def test_approx_top_words_bounds(spark, sf001, capacity):
+def test_approx_top_words_bounds(spark, sf001):
     exact = dict(duck(sf001).execute(jobs.WORD_COUNT_SQL).fetchall())
     total = sum(exact.values())
-    lines = jobs.load(spark, sf001, "text_lines").repartition(7)
-    got = {r.word: r.n_est for r in ops.approx_top_words(lines, capacity=capacity).collect()}
-    # the per-task error bound: total / (capacity + 1)
-    slack = total / (capacity + 1)
+    found = ops.approx_top_words(jobs.load(spark, sf001, "text_lines").repartition(7))
+    assert "Python" not in found._jdf.queryExecution().toString()
+    got = {r.word: r.n_est for r in found.collect()}
     for w, n in exact.items():
-        if n >= 0.0015 * total + slack:
+        if n >= 0.002 * total:
             assert w in got
-    for w, est in got.items():
-        assert exact[w] - slack <= est <= exact[w]
-    if capacity == 5000:
-        for w, n in exact.items():
-            if n >= 0.002 * total:
-                assert w in got
-            if n < 0.001 * total:
-                assert w not in got
-        assert all(abs(exact[w] - e) <= 0.0005 * total for w, e in got.items())
+        if n < 0.001 * total:
+            assert w not in got
+    assert all(abs(exact[w] - e) <= 0.0005 * total for w, e in got.items())
 
 
 def test_read_lines_plain_and_bz2(spark):
