@@ -31,7 +31,7 @@ FAMILIES = {
 UNKNOWN = "und"
 SIZES, BITS = (1, 2, 3), 11
 #: Upper bound (in expectation) of the labelled texts per language used for training.
-SAMPLE_PER_LANGUAGE = 600
+SAMPLE_PER_LANGUAGE = 300
 
 _LETTERS = np.full(256, 0x20, np.uint8)
 _LETTERS[ord("a"):ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)

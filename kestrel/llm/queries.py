@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.decontamination import find_benchmark_passages
 from kestrel.llm.embedding_duplicates import near_duplicate_vectors
+from kestrel.llm.grams import sample_by_class
 from kestrel.llm.language_id import fit_language_model, identify_language
 from kestrel.llm.language_model import read_ranks, score_texts
 from kestrel.llm.near_duplicates import near_duplicates
@@ -18,7 +19,7 @@ from kestrel.llm.secrets import KINDS as SECRET_KINDS
 from kestrel.llm.secrets import find_secrets
 from kestrel.llm.token_store import checksums, read_token_store, write_token_store
 from kestrel.llm.tokens import read_tokenizer
-from kestrel.llm.toxicity import fit_toxicity, score_toxicity
+from kestrel.llm.toxicity import SAMPLE_PER_CLASS, fit_toxicity, score_toxicity
 from kestrel.plans.dataset import load
 from kestrel.session import new_run_dir
 
@@ -49,8 +50,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of four of five folds."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    labels = load(spark, data_dir, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
+    labels = load(spark, data_dir, "labels").where(_fold(5) != 0).where("toxic in (0, 1)").select("doc_id", "toxic")
+    sample = sample_by_class(labels, F.col("doc_id"), "toxic", SAMPLE_PER_CLASS)  # before the join: few texts move
+    scored = score_toxicity(docs, fit_toxicity(docs.join(F.broadcast(sample), "doc_id")))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 

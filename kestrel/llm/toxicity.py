@@ -23,7 +23,7 @@ from kestrel.llm.words import Words, blocks, split_words
 
 SIZES, BITS, DIM = (3, 4, 5), 17, 8
 #: Upper bound (in expectation) of the labelled documents per class used for training.
-SAMPLE_PER_CLASS = 3_000
+SAMPLE_PER_CLASS = 2_000
 _TABLE = np.random.default_rng(311).integers(0, 1 << 32, (8, 256), dtype=np.uint64).astype(np.uint32)
 #: ASCII bytes that are not letters count as one mark, so glued punctuation changes few n-grams.
 _SHAPE = np.arange(256, dtype=np.uint8)
@@ -82,29 +82,38 @@ def document_scores(model_scores: np.ndarray, bias: float, words: Words) -> np.n
     return 1 / (1 + np.exp(-np.clip(best, -30, 30)))
 
 
-def _vocabulary(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document, word) pairs without repeats as indexes, and each distinct word's first position."""
-    _, at, word = np.unique(words.hashes, return_index=True, return_inverse=True)
-    doc = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-    pair = np.unique(doc * len(at) + word)
-    return pair // len(at), pair % len(at), at
+def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int, np.ndarray, np.ndarray]:
+    """Words of each text without repeats (text and word numbers, count), and each word's n-grams.
+
+    Texts are taken in blocks, so that memory holds the distinct words rather than all text.
+    """
+    known: dict[int, int] = {}
+    doc, word, gram, owner, before = [], [], [], [], 0
+    for part in blocks(pa.record_batch([texts], names=["text"]), "text"):
+        words = split_words(part.column("text"))
+        hashes, at, number = np.unique(words.hashes, return_index=True, return_inverse=True)
+        fresh = np.array([h not in known for h in hashes.tolist()], bool)
+        for h in hashes[fresh].tolist():
+            known[h] = len(known)
+        ids = np.array([known[h] for h in hashes.tolist()], np.int32)
+        pair = np.unique(np.repeat(np.arange(part.num_rows), np.diff(words.first)) * max(len(at), 1) + number)
+        doc.append((before + pair // max(len(at), 1)).astype(np.int32))
+        word.append(ids[pair % max(len(at), 1)])
+        before += part.num_rows
+        data, start, end = _bare(words)
+        start, end = start[at[fresh]], end[at[fresh]]
+        for size in SIZES:
+            count = np.maximum(end - size + 1, start) - start
+            base = np.repeat(start - (np.cumsum(count) - count), count)
+            gram.append(_grams(data, size)[base + np.arange(count.sum())].astype(np.int32))
+            owner.append(np.repeat(ids[fresh], count))
+    return np.concatenate(doc), np.concatenate(word), len(known), np.concatenate(gram), np.concatenate(owner)
 
 
 def train(texts: pa.Array, toxic: np.ndarray, steps: int = 240, rate: float = 0.5) -> ToxicityModel:
     """Fit embeddings and softmax together by full-gradient steps with per-parameter rates."""
-    words = split_words(texts)
-    doc, word, at = _vocabulary(words)
-    data, start, end = _bare(words)
-    start, end = start[at], end[at]
-    grams, owner = [], []
-    for size in SIZES:
-        last = np.maximum(end - size + 1, start)
-        count = last - start
-        base = np.repeat(start - np.concatenate([[0], np.cumsum(count)[:-1]]), count)
-        grams.append(_grams(data, size)[base + np.arange(count.sum())].astype(np.int32))
-        owner.append(np.repeat(np.arange(len(at), dtype=np.int32), count))
-    gram, owner = np.concatenate(grams), np.concatenate(owner)
-    share = 1 / np.maximum(np.bincount(owner, minlength=len(at)), 1)
+    doc, word, size, gram, owner = _bags(texts)
+    share = 1 / np.maximum(np.bincount(owner, minlength=size), 1)
     random = np.random.default_rng(5)
     embedding = random.normal(0, 0.1, (1 << BITS, DIM))
     softmax, bias = random.normal(0, 0.5, (DIM, 2)), 0.0
@@ -113,7 +122,7 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 240, rate: float = 0.
     n = len(toxic)
     for t in range(steps):
         side = softmax[:, 1] - softmax[:, 0]
-        score = np.bincount(owner, (embedding @ side)[gram], len(at)) * share
+        score = np.bincount(owner, (embedding @ side)[gram], size) * share
         sharp = 8.0 * t / steps
         own = score[word]
         top = np.full(n, -np.inf)
@@ -122,7 +131,7 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 240, rate: float = 0.
         part /= np.bincount(doc, part, n)[doc]
         pooled = np.bincount(doc, part * own, n) + bias
         error = (1 / (1 + np.exp(-np.clip(pooled, -30, 30))) - toxic) * balance
-        per_gram = np.bincount(gram, (np.bincount(word, part * error[doc], len(at)) * share)[owner], 1 << BITS)
+        per_gram = np.bincount(gram, (np.bincount(word, part * error[doc], size) * share)[owner], 1 << BITS)
         grad_side, grad_bias = per_gram @ embedding, error.sum()
         scale = per_gram ** 2 * (side @ side)
         seen_e = seen_e + scale
