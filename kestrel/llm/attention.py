@@ -10,6 +10,8 @@ import numpy as np
 STRIDE, CONTEXT = 48, 16
 LENGTH = STRIDE + CONTEXT
 WIDTH = 16
+#: Exponentials of sums up to this size stay finite, so their maximum need not be subtracted first.
+_SAFE = 60
 
 
 def windows(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,29 +55,29 @@ class AttentionModel:
         w = self.weights
         x = w["token"][inputs] + w["place"]
         query, key, value = x[:, CONTEXT:] @ w["query"], x @ w["key"], x @ w["value"]
-        attention = query @ key.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + self.hidden
-        attention -= attention.max(axis=2, keepdims=True)
+        attention = (query * np.float32(WIDTH ** -0.5)) @ key.transpose(0, 2, 1)
+        attention += self.hidden
+        longest = np.sqrt(np.square(query).sum(axis=2).max(initial=0) * np.square(key).sum(axis=2).max(initial=0) / WIDTH)
+        if longest > _SAFE:  # no product of a query and a key is greater
+            attention -= attention.max(axis=2, keepdims=True)
         np.exp(attention, out=attention)
-        attention /= attention.sum(axis=2, keepdims=True)
-        both = np.concatenate([x[:, CONTEXT:], attention @ value], axis=2)
+        total = (attention @ np.ones(LENGTH, np.float32))[:, :, None]
+        both = np.concatenate([x[:, CONTEXT:], attention @ value / total], axis=2)
         mixed = both @ w["mix"] + w["mix_bias"]
         mixed /= 1 + np.abs(mixed)
-        return x, query, key, value, attention, both, mixed, mixed @ w["out"] + w["out_bias"]
+        return x, query, key, value, attention, total, both, mixed
 
     def log_likelihoods(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log likelihood of every target's class; 0 where there is no target."""
-        logits = self._forward(inputs)[-1]
-        chosen = np.take_along_axis(logits, np.maximum(targets, 0)[:, :, None], axis=2)[:, :, 0]
-        top = np.float32(self._greatest_logit())
-        if top < 60:  # no exponential can overflow, so there is no need to look for each greatest logit
-            top = np.float32(0)
-        else:
-            top = logits.max(axis=2, keepdims=True)
-            logits -= top
-            top = top[:, :, 0]
+        mixed, bias = self._forward(inputs)[-1].reshape(-1, 2 * WIDTH), self.weights["out_bias"]
+        logits, wanted = mixed @ self.weights["out"], np.maximum(targets, 0).ravel()
+        if self._greatest_logit() > _SAFE:
+            logits += bias
+            logits -= logits.max(axis=1, keepdims=True)
+            bias = np.zeros_like(bias)
+        chosen = logits[np.arange(len(wanted)), wanted] + bias[wanted]
         np.exp(logits, out=logits)
-        total = logits.reshape(-1, self.classes) @ np.ones(self.classes, np.float32)
-        return np.where(targets >= 0, chosen - top - np.log(total.reshape(targets.shape)), 0)
+        return np.where(targets >= 0, (chosen - np.log(logits @ np.exp(bias))).reshape(targets.shape), 0)
 
     def _greatest_logit(self) -> float:
         """No logit can be further from 0: what it sums up lies between -1 and 1."""
@@ -83,7 +85,9 @@ class AttentionModel:
 
     def _gradients(self, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
         w, d = self.weights, WIDTH
-        x, query, key, value, attention, both, mixed, logits = self._forward(inputs)
+        x, query, key, value, attention, total, both, mixed = self._forward(inputs)
+        attention /= total
+        logits = mixed @ w["out"] + w["out_bias"]
         error = np.exp(logits - logits.max(axis=2, keepdims=True))
         error /= error.sum(axis=2, keepdims=True)
         b, t = np.nonzero(targets >= 0)
