@@ -1,4 +1,9 @@
-"""A small causal self-attention model over token classes, trained and run in numpy."""
+"""A small causal self-attention model, trained and run in numpy.
+
+It predicts the class of each token from the tokens before it in a window. A
+prior gives the classes' probabilities after each token alone; attention learns
+by what factors all tokens before it change them.
+"""
 
 from __future__ import annotations
 
@@ -21,39 +26,36 @@ def windows(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sequence, (np.arange(len(sequence)) - np.repeat(np.cumsum(n) - n, n)) * STRIDE
 
 
-def window_inputs(classes: np.ndarray, first: np.ndarray, sequence: np.ndarray, start: np.ndarray,
-                  blank: int) -> tuple[np.ndarray, np.ndarray]:
-    """Inputs and targets of windows; ``blank`` stands before a sequence, -1 for no target after it."""
+def window_places(first: np.ndarray, sequence: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the inputs and targets of windows among all tokens; -1 before and after a sequence."""
     at = start[:, None] + np.arange(-CONTEXT, STRIDE)
     base, size = first[sequence][:, None], (first[sequence + 1] - first[sequence])[:, None]
-    limit = max(len(classes) - 1, 0)
-    inputs = np.where((at > 0) & (at <= size), classes[np.clip(base + at - 1, 0, limit)], blank)
     target = at[:, CONTEXT:]
-    return inputs, np.where(target < size, classes[np.clip(base + target, 0, limit)], -1)
+    return np.where((at > 0) & (at <= size), base + at - 1, -1), np.where(target < size, base + target, -1)
 
 
 class AttentionModel:
-    """Predicts the class of the next token from the classes of those before it in the window."""
+    """Row ``i`` of ``prior`` holds the probability of every class after token ``i``."""
 
-    def __init__(self, classes: int, seed: int = 1) -> None:
+    def __init__(self, prior: np.ndarray, seed: int = 1) -> None:
         random = np.random.default_rng(seed)
 
         def start(*shape: int, scale: float) -> np.ndarray:
             return random.normal(0, scale, shape).astype(np.float32)
 
         d = WIDTH
-        self.classes = classes
+        self.prior = prior.astype(np.float32)
         self.weights = {
-            "token": start(classes + 1, d, scale=0.5), "place": start(LENGTH, d, scale=0.1),
+            "token": start(len(prior), d, scale=0.5), "place": start(LENGTH, d, scale=0.1),
             "query": start(d, d, scale=d ** -0.5), "key": start(d, d, scale=d ** -0.5), "value": start(d, d, scale=0.5 * d ** -0.5),
             "mix": start(2 * d, 2 * d, scale=(2 * d) ** -0.5), "mix_bias": np.zeros(2 * d, np.float32),
-            "out": start(2 * d, classes, scale=0.1), "out_bias": np.zeros(classes, np.float32)}
+            "out": start(2 * d, prior.shape[1], scale=0.1)}
         # a target sees its window's earlier inputs only: input i is the token before target i
         self.hidden = np.where(np.arange(LENGTH) > np.arange(CONTEXT, LENGTH)[:, None], -1e9, 0).astype(np.float32)
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.weights
-        x = w["token"][inputs] + w["place"]
+        x = w["token"].take(inputs, axis=0) + w["place"]
         query, key, value = x[:, CONTEXT:] @ w["query"], x @ w["key"], x @ w["value"]
         attention = (query * np.float32(WIDTH ** -0.5)) @ key.transpose(0, 2, 1)
         attention += self.hidden
@@ -67,33 +69,28 @@ class AttentionModel:
         mixed /= 1 + np.abs(mixed)
         return x, query, key, value, attention, total, both, mixed
 
-    def log_likelihoods(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Natural log likelihood of every target's class; 0 where there is no target."""
-        mixed, bias = self._forward(inputs)[-1].reshape(-1, 2 * WIDTH), self.weights["out_bias"]
-        logits, wanted = mixed @ self.weights["out"], np.maximum(targets, 0).ravel()
-        if self._greatest_logit() > _SAFE:
-            logits += bias
+    def log_factors(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Natural log of every target class's probability over its prior one; 0 where the target is -1."""
+        mixed = self._forward(inputs)[-1].reshape(-1, 2 * WIDTH)
+        logits = mixed @ self.weights["out"]
+        if np.abs(self.weights["out"]).sum(axis=0).max() > _SAFE:  # no logit is greater: mixed lies between -1 and 1
             logits -= logits.max(axis=1, keepdims=True)
-            bias = np.zeros_like(bias)
-        chosen = logits[np.arange(len(wanted)), wanted] + bias[wanted]
+        chosen = logits[np.arange(len(logits)), np.maximum(targets, 0).ravel()]
         np.exp(logits, out=logits)
-        return np.where(targets >= 0, (chosen - np.log(logits @ np.exp(bias))).reshape(targets.shape), 0)
-
-    def _greatest_logit(self) -> float:
-        """No logit can be further from 0: what it sums up lies between -1 and 1."""
-        return float((np.abs(self.weights["out"]).sum(axis=0) + np.abs(self.weights["out_bias"])).max())
+        total = np.einsum("ij,ij->i", logits, self.prior.take(inputs[:, CONTEXT:].ravel(), axis=0))
+        return np.where(targets >= 0, (chosen - np.log(total)).reshape(targets.shape), 0)
 
     def _gradients(self, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
         w, d = self.weights, WIDTH
         x, query, key, value, attention, total, both, mixed = self._forward(inputs)
         attention /= total
-        logits = mixed @ w["out"] + w["out_bias"]
-        error = np.exp(logits - logits.max(axis=2, keepdims=True))
+        logits = mixed @ w["out"]
+        error = np.exp(logits - logits.max(axis=2, keepdims=True)) * self.prior[inputs[:, CONTEXT:]]
         error /= error.sum(axis=2, keepdims=True)
         b, t = np.nonzero(targets >= 0)
         error[b, t, targets[b, t]] -= 1
         error *= (targets >= 0)[:, :, None] / np.float32(max(len(b), 1))
-        g = {"out": np.tensordot(mixed, error, ((0, 1), (0, 1))), "out_bias": error.sum(axis=(0, 1))}
+        g = {"out": np.tensordot(mixed, error, ((0, 1), (0, 1)))}
         back = (error @ w["out"].T) * (1 - np.abs(mixed)) ** 2
         g["mix"], g["mix_bias"] = np.tensordot(both, back, ((0, 1), (0, 1))), back.sum(axis=(0, 1))
         back = back @ w["mix"].T
@@ -112,7 +109,7 @@ class AttentionModel:
         np.add.at(g["token"], inputs, to_x)
         return g
 
-    def fit(self, batches: Iterator[tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.01) -> None:
+    def fit(self, batches: Iterator[tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.02) -> None:
         """Adam steps, one for each batch of windows, with a rate that falls to zero."""
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}

@@ -1,9 +1,10 @@
 """Log probabilities of texts under a language model and a unigram baseline.
 
-The model predicts subword ids. A causal self-attention model gives the class
-of the next id from those before it; frequent ids are classes of their own, the
-others share classes by frequency. Within a class an id has its share of all
-training ids. Long texts are scored in overlapping windows, each id once.
+The model predicts subword ids. Counts over all training texts say how likely an
+id is after the one before it. A causal self-attention model, which sees more of
+the text, changes that by a factor for each class of ids; frequent ids are
+classes of their own, the others share classes by frequency. Long texts are
+scored in overlapping windows, each id once.
 
 The baseline counts words over all training texts. Frequent words, whose number
 is bounded by their least share of all words, are known to every task; counts
@@ -22,21 +23,27 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.attention import AttentionModel, window_inputs, windows
+from kestrel.llm.attention import AttentionModel, window_places, windows
 from kestrel.llm.stages import groups, in_groups, stored
 from kestrel.llm.tokens import PIECE_PATTERN
 from kestrel.llm.words import Words, blocks, split_words
 
 #: Ids with a class of their own, and classes for all others.
 OWN_CLASSES, SHARED_CLASSES = 112, 16
+#: Ids told apart when they stand before another; the rarest share the last place.
+SEEN_BEFORE = 4_096
 #: Upper bound (in expectation) of the texts the attention model is trained on, and its steps.
 SAMPLE_TEXTS, STEPS, BATCH_WINDOWS = 1_500, 600, 128
 #: A word with at least this share of all words is frequent: there can be 500,000 at most.
 FREQUENT = 2e-6
+#: The same for pairs of neighbouring ids, 2,000,000 at most; other pairs count by their second id.
+FREQUENT_PAIR = 5e-7
+#: Taken from every pair's count in favour of pairs not counted.
+_DISCOUNT = 0.75
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among word hashes
 _PENDING = 1_000_000
 #: Few enough for their logits to stay in a core's cache.
-_WINDOWS_AT_ONCE = 32
+_WINDOWS_AT_ONCE = 8
 
 
 def read_ranks(path: str) -> bytes:
@@ -75,24 +82,70 @@ def subwords(words: Words, encoding: tiktoken.Encoding) -> tuple[np.ndarray, np.
     return np.concatenate(ids).astype(np.int64), np.concatenate([[0], np.cumsum(counts)])
 
 
+def _neighbours(ids: np.ndarray) -> np.ndarray:
+    """Each id's predecessor; the first id of a text follows an end id."""
+    return np.append(ids[-1:], ids[:-1])  # every text closes with an end id, the last one too
+
+
+class PairCounts:
+    """How likely each subword id is after another one, from counts of ids and of frequent pairs."""
+
+    def __init__(self, ids: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> None:
+        rank = np.empty(len(ids), np.int64)
+        rank[np.argsort(-ids, kind="stable")] = np.arange(len(ids))
+        shared = np.log2((rank - OWN_CLASSES).clip(0) + 1) * SHARED_CLASSES / np.log2(len(ids))
+        self.class_of = np.where(rank < OWN_CLASSES, rank, OWN_CLASSES + np.minimum(shared.astype(np.int64), SHARED_CLASSES - 1))
+        self.row_of = np.minimum(rank, SEEN_BEFORE - 1)
+        self.share = (ids + 0.5) / (ids + 0.5).sum()
+        before, after = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        self.pairs, at = np.unique(self._pair(before, after), return_inverse=True)
+        row, n = self.pairs // len(ids), np.bincount(at, counts, len(self.pairs))
+        total = np.bincount(row, n, SEEN_BEFORE) + 1
+        self.counted = (n - _DISCOUNT) / total[row]
+        self.rest = (_DISCOUNT * np.bincount(row, minlength=SEEN_BEFORE) + 1) / total
+
+    def _pair(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return self.row_of[before] * len(self.row_of) + after
+
+    def probabilities(self, ids: np.ndarray) -> np.ndarray:
+        """Probability of each id after its predecessor; those of all ids after one sum up to 1."""
+        before = _neighbours(ids)
+        found = self.rest[self.row_of[before]] * self.share[ids]
+        if len(self.pairs):
+            pair = self._pair(before, ids)
+            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            found += np.where(self.pairs[at] == pair, self.counted[at], 0)
+        return found
+
+    def by_class(self) -> np.ndarray:
+        """Probability of each class of ids after an id of each row."""
+        classes = OWN_CLASSES + SHARED_CLASSES
+        row, after = np.divmod(self.pairs, len(self.row_of))
+        counted = np.bincount(row * classes + self.class_of[after], self.counted, SEEN_BEFORE * classes)
+        return counted.reshape(SEEN_BEFORE, classes) + self.rest[:, None] * np.bincount(self.class_of, self.share, classes)
+
+    def places(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and classes of ids; the place -1 is that of an end id as a row and none as a class."""
+        return self.row_of[ids], np.append(self.class_of[ids], -1)
+
+
 @dataclass
 class LanguageModel:
-    """``class_of`` and ``share`` (natural log within the class) by subword id."""
+    """Pair probabilities, and the attention model that corrects them."""
 
+    pairs: PairCounts
     attention: AttentionModel
-    class_of: np.ndarray
-    share: np.ndarray
 
     def score(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
         """log10 probability of each text."""
-        classes = self.class_of[ids]
+        rows, classes = self.pairs.places(ids)
         sequence, start = windows(np.diff(first))
-        total = np.add.reduceat(self.share[ids], first[:-1])
+        total = np.add.reduceat(np.log(self.pairs.probabilities(ids)), first[:-1])
         for cut in range(0, len(sequence), _WINDOWS_AT_ONCE):
             own = slice(cut, cut + _WINDOWS_AT_ONCE)
-            inputs, targets = window_inputs(classes, first, sequence[own], start[own], self.attention.classes)
-            found = self.attention.log_likelihoods(inputs, targets).sum(axis=1, dtype=np.float64)
-            total += np.bincount(sequence[own], found, len(total))
+            inputs, targets = window_places(first, sequence[own], start[own])
+            found = self.attention.log_factors(rows[inputs], classes[targets]).sum(axis=1, dtype=np.float64)
+            np.add.at(total, sequence[own], found)
         return total / np.log(10)
 
 
@@ -115,24 +168,29 @@ def _rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 
 
 def _count(ranks, bins: int):
-    """Word counts by bin of their hashes, and subword counts in bin -1."""
+    """Word counts by bin of their hashes, subword counts in bin -1, and counts of subword pairs in bins below."""
+    def packed(words: list[tuple], pairs: list[tuple]) -> pa.RecordBatch:
+        rows = [*_by_bin(*_summed(*zip(*words)), bins)]
+        rows += [(-2 - k, *own) for k, *own in _by_bin(*_summed(*zip(*pairs)), bins)]
+        return _rows(rows, ["bin", "keys", "counts"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks.value)
-        ids, words, counts, names = np.zeros(encoding.n_vocab + 1, np.int64), [], [], ["bin", "keys", "counts"]
+        ids, words, pairs = np.zeros(encoding.n_vocab + 1, np.int64), [], []
         for batch in batches:
             for part in blocks(batch, "text"):
                 own = split_words(part.column("text"))
-                found, n = np.unique(own.hashes, return_counts=True)
-                words += [found, np.array([_END])]
-                counts += [n, np.array([part.num_rows])]
-                ids += np.bincount(subwords(own, encoding)[0], minlength=len(ids))
-                if sum(map(len, words)) > _PENDING:
-                    yield _rows([*_by_bin(*_summed(words, counts), bins)], names)
-                    words, counts = [], []
+                words += [np.unique(own.hashes, return_counts=True), (np.array([_END]), np.array([part.num_rows]))]
+                found = subwords(own, encoding)[0]
+                ids += np.bincount(found, minlength=len(ids))
+                pairs.append(np.unique((_neighbours(found) << 32 | found).astype(np.uint64), return_counts=True))
+                if sum(len(keys) for keys, _ in words + pairs) > _PENDING:
+                    yield packed(words, pairs)
+                    words, pairs = [], []
         if words:
-            yield _rows([*_by_bin(*_summed(words, counts), bins)], names)
+            yield packed(words, pairs)
         seen = np.flatnonzero(ids)
-        yield _rows([(-1, seen.astype(np.uint64).tobytes(), ids[seen].tobytes())], names)
+        yield _rows([(-1, seen.astype(np.uint64).tobytes(), ids[seen].tobytes())], ["bin", "keys", "counts"])
     return run
 
 
@@ -144,12 +202,27 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ["bin", "keys", "counts", "distinct", "total"])
 
 
-def _train_attention(sample: pa.Table, class_of: np.ndarray, ranks: bytes) -> AttentionModel:
-    model = AttentionModel(OWN_CLASSES + SHARED_CLASSES)
+def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All keys counted ``least`` times or more, in order, and their counts."""
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, n in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
+                n = np.frombuffer(n, np.int64)
+                at = n >= max(least, 1)
+                yield pa.record_batch([pa.array(np.frombuffer(k, np.int64)[at]), pa.array(n[at])], names=["key", "n"])
+
+    found = counts.select("keys", "counts").mapInArrow(chosen, "key long, n long").toArrow()
+    key = found["key"].to_numpy().view(np.uint64)
+    order = np.argsort(key)
+    return key[order], found["n"].to_numpy()[order]
+
+
+def _train_attention(sample: pa.Table, pairs: PairCounts, ranks: bytes) -> AttentionModel:
+    model = AttentionModel(pairs.by_class())
     parts = [subwords(split_words(part.column("text")), _encoding(ranks)) for b in sample.to_batches() for part in blocks(b, "text")]
     if not parts:
         return model
-    ids = np.concatenate([p[0] for p in parts])
+    rows, classes = pairs.places(np.concatenate([p[0] for p in parts]))
     first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))])
     sequence, start = windows(np.diff(first))
     random = np.random.default_rng(3)
@@ -157,9 +230,9 @@ def _train_attention(sample: pa.Table, class_of: np.ndarray, ranks: bytes) -> At
     def batches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         while True:
             own = random.integers(0, len(sequence), BATCH_WINDOWS)
-            yield window_inputs(class_of[ids], first, sequence[own], start[own], model.classes)
+            inputs, targets = window_places(first, sequence[own], start[own])
+            yield rows[inputs], classes[targets]
 
-    class_of = class_of.astype(np.int64)
     model.fit(batches(), STEPS)
     return model
 
@@ -183,30 +256,15 @@ def score_texts(docs: DataFrame, ranks: bytes, training: Column, id_col: str = "
     words = counts.where("bin >= 0")
     distinct, total = (x or 0 for x in words.agg(F.sum("distinct"), F.sum("total")).first())
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k, n in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
-                n = np.frombuffer(n, np.int64)
-                at = n >= max(FREQUENT * total, 1)
-                yield pa.record_batch([pa.array(np.frombuffer(k, np.int64)[at]), pa.array(n[at])], names=["word", "n"])
-
-    often = words.mapInArrow(frequent, "word long, n long").toArrow()
-    often_word = often["word"].to_numpy().view(np.uint64)
-    order = np.argsort(often_word)
-    table = (often_word[order], often["n"].to_numpy()[order])
-
+    table = _frequent(words, FREQUENT * total)
     ids = np.zeros(_encoding(ranks).n_vocab + 1, np.int64)
     for row in counts.where("bin = -1").select("keys", "counts").collect():
         ids[np.frombuffer(row[0], np.uint64).astype(np.int64)] = np.frombuffer(row[1], np.int64)
-    rank = np.empty(len(ids), np.int64)
-    rank[np.argsort(-ids, kind="stable")] = np.arange(len(ids))
-    shared = np.log2((rank - OWN_CLASSES).clip(0) + 1) * SHARED_CLASSES / np.log2(len(ids))
-    class_of = np.where(rank < OWN_CLASSES, rank, OWN_CLASSES + np.minimum(shared.astype(np.int64), SHARED_CLASSES - 1))
-    share = np.log((ids + 0.5) / np.bincount(class_of, ids + 0.5)[class_of])
+    pairs = PairCounts(ids, *_frequent(counts.where("bin < -1"), FREQUENT_PAIR * ids.sum()))
     learnt = known.count()
     sample = (known.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < 1_000_000 * SAMPLE_TEXTS / max(learnt, 1))
               .orderBy(F.xxhash64("text")).toArrow())
-    model = spark.sparkContext.broadcast((LanguageModel(_train_attention(sample, class_of, ranks), class_of, share), table))
+    model = spark.sparkContext.broadcast((LanguageModel(pairs, _train_attention(sample, pairs, ranks)), table))
     floor = float(np.log10(total + 0.5 * (distinct + 1))) if total else float(np.log10(0.5))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
