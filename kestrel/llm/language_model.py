@@ -52,34 +52,58 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-_encodings: dict[int, tiktoken.Encoding] = {}
+@dataclass
+class Subwords:
+    """A byte-level BPE encoder, and which of its ids start with a space; ``end`` closes each text."""
+
+    encoding: tiktoken.Encoding
+    spaced: np.ndarray
+
+    @property
+    def end(self) -> int:
+        return self.encoding.n_vocab
+
+    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each word with one space before it and an end id after each text, and their starts.
+
+        No id spans two words, so each distinct word is encoded once.
+        """
+        _, place, word = np.unique(words.hashes, return_index=True, return_inverse=True)
+        lengths = words.end[place] - words.start[place]
+        plain = np.full(lengths.sum() + len(lengths), 32, np.uint8)
+        plain[np.repeat(np.arange(1, len(lengths) + 1), lengths) + np.arange(lengths.sum())] = words.data[_runs(words.start[place], lengths)]
+        text = plain.tobytes().decode()
+        ids = self.encoding.encode_to_numpy(text, disallowed_special=())
+        begins = np.flatnonzero(self.spaced[ids])
+        if len(begins) < len(lengths):  # an id spans two words that consist of or end in rare white space
+            alone = [self.encoding.encode_to_numpy(" " + w, disallowed_special=()) for w in text.split(" ")[1:]]
+            ids, begins = np.concatenate(alone), np.cumsum([0, *map(len, alone[:-1])])
+        ids, begins = np.append(ids, self.end).astype(np.int64), np.append(begins, len(ids))
+        item = np.insert(word, words.first[1:], len(lengths))  # the last entry is the end id
+        counts = np.diff(begins, append=len(ids))[item]
+        first = np.concatenate([[0], np.cumsum(counts)])[words.first + np.arange(len(words.first))]
+        return ids[_runs(begins[item], counts)], first
+
+
+def _runs(start: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places ``start[i]`` to ``start[i] + lengths[i] - 1`` for every ``i``, one after another."""
+    return np.repeat(start - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+_known: dict[int, Subwords] = {}
 
 
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def subword_encoder(ranks: bytes) -> Subwords:
+    """The encoder of a tiktoken rank file's content, built once in each process."""
     key = hash(ranks)
-    if key not in _encodings:
+    if key not in _known:
         pairs = (line.split() for line in ranks.splitlines())
-        _encodings[key] = tiktoken.Encoding("subwords", pat_str=PIECE_PATTERN, special_tokens={},
-                                            mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs})
-    return _encodings[key]
-
-
-def subwords(words: Words, encoding: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts, each word with one space before it and an end id after each text, and their starts."""
-    inside = np.zeros(len(words.data) + 1, np.int8)
-    inside[words.start] += 1
-    np.add.at(inside, words.end, -1)
-    kept = np.cumsum(inside[:-1]) > 0
-    lengths = words.end - words.start
-    to = np.repeat(np.arange(1, len(lengths) + 1), lengths) + np.arange(lengths.sum())
-    plain = np.full(len(to) + len(lengths), 32, np.uint8)
-    plain[to] = words.data[kept]
-    cuts = np.concatenate([[0], np.cumsum(lengths + 1)])[words.first]
-    raw, end, ids = plain.tobytes(), np.array([encoding.n_vocab], np.uint32), []
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        ids += [encoding.encode_to_numpy(raw[a:b].decode(), disallowed_special=()), end]
-    counts = np.array([len(i) for i in ids]).reshape(-1, 2).sum(axis=1)
-    return np.concatenate(ids).astype(np.int64), np.concatenate([[0], np.cumsum(counts)])
+        tokens = {base64.b64decode(t): int(r) for t, r in pairs}
+        encoding = tiktoken.Encoding("subwords", pat_str=PIECE_PATTERN, special_tokens={}, mergeable_ranks=tokens)
+        spaced = np.zeros(encoding.n_vocab, bool)
+        spaced[[r for t, r in tokens.items() if t.startswith(b" ")]] = True
+        _known[key] = Subwords(encoding, spaced)
+    return _known[key]
 
 
 def _neighbours(ids: np.ndarray) -> np.ndarray:
@@ -175,13 +199,13 @@ def _count(ranks, bins: int):
         return _rows(rows, ["bin", "keys", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
-        ids, words, pairs = np.zeros(encoding.n_vocab + 1, np.int64), [], []
+        encoder = subword_encoder(ranks.value)
+        ids, words, pairs = np.zeros(encoder.end + 1, np.int64), [], []
         for batch in batches:
             for part in blocks(batch, "text"):
                 own = split_words(part.column("text"))
                 words += [np.unique(own.hashes, return_counts=True), (np.array([_END]), np.array([part.num_rows]))]
-                found = subwords(own, encoding)[0]
+                found = encoder.encode(own)[0]
                 ids += np.bincount(found, minlength=len(ids))
                 pairs.append(np.unique((_neighbours(found) << 32 | found).astype(np.uint64), return_counts=True))
                 if sum(len(keys) for keys, _ in words + pairs) > _PENDING:
@@ -219,7 +243,7 @@ def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
 
 def _train_attention(sample: pa.Table, pairs: PairCounts, ranks: bytes) -> AttentionModel:
     model = AttentionModel(pairs.by_class())
-    parts = [subwords(split_words(part.column("text")), _encoding(ranks)) for b in sample.to_batches() for part in blocks(b, "text")]
+    parts = [subword_encoder(ranks).encode(split_words(part.column("text"))) for b in sample.to_batches() for part in blocks(b, "text")]
     if not parts:
         return model
     rows, classes = pairs.places(np.concatenate([p[0] for p in parts]))
@@ -257,7 +281,7 @@ def score_texts(docs: DataFrame, ranks: bytes, training: Column, id_col: str = "
     distinct, total = (x or 0 for x in words.agg(F.sum("distinct"), F.sum("total")).first())
 
     table = _frequent(words, FREQUENT * total)
-    ids = np.zeros(_encoding(ranks).n_vocab + 1, np.int64)
+    ids = np.zeros(subword_encoder(ranks).end + 1, np.int64)
     for row in counts.where("bin = -1").select("keys", "counts").collect():
         ids[np.frombuffer(row[0], np.uint64).astype(np.int64)] = np.frombuffer(row[1], np.int64)
     pairs = PairCounts(ids, *_frequent(counts.where("bin < -1"), FREQUENT_PAIR * ids.sum()))
@@ -268,7 +292,7 @@ def score_texts(docs: DataFrame, ranks: bytes, training: Column, id_col: str = "
     floor = float(np.log10(total + 0.5 * (distinct + 1))) if total else float(np.log10(0.5))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (language, (word, count)), encoding = model.value, _encoding(sent.value)
+        (language, (word, count)), encoder = model.value, subword_encoder(sent.value)
         for batch in batches:
             for part in blocks(batch, "text"):
                 own, row = split_words(part.column("text")), part.column("row").to_numpy()
@@ -281,7 +305,7 @@ def score_texts(docs: DataFrame, ranks: bytes, training: Column, id_col: str = "
                 yield pa.record_batch([
                     pa.array(np.full(n, -1)), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()), part.column("row"), part.column("id"),
                     pa.array(np.bincount(doc, minlength=n)), pa.array(np.bincount(doc[hit], minlength=n)), pa.array(base),
-                    pa.array(language.score(*subwords(own, encoding)))], names=names)
+                    pa.array(language.score(*encoder.encode(own)))], names=names)
                 rare = [*_by_bin(hashes[~hit], row[doc[~hit]], bins)]
                 if rare:
                     k = len(rare)

@@ -19,10 +19,11 @@ from kestrel.llm import language_id, packing, pseudonyms, secrets, toxicity
 from kestrel.llm.components import connected_components
 from kestrel.llm.decontamination import common_subsequence, find_benchmark_passages
 from kestrel.llm.embedding_duplicates import near_duplicate_vectors
-from kestrel.llm.language_model import read_ranks, score_texts
+from kestrel.llm.language_model import read_ranks, score_texts, subword_encoder
 from kestrel.llm.near_duplicates import near_duplicates
 from kestrel.llm.token_store import read_token_store, write_token_store
 from kestrel.llm.tokens import BpeEncoder, read_tokenizer
+from kestrel.llm.words import split_words
 from kestrel.session import new_run_dir
 
 WORDS = "ba be bi bo bu da de di do du ga ge gi go gu ka ke ki ko ku".split()
@@ -212,6 +213,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [(r.text, r.n_replaced) for r in got] == [(t, 0) for t in clean]
 
 
+@pytest.mark.parametrize("texts", [
+    ODD + ["it's  a b a", "12ab \u6771\u4eac \U0001f600", "a"],
+    ["a\u00a0 \u00a0 \u00a0b", "\u3000", None, "c\u00a0 \u00a0"],  # white space that belongs to words
+    [None, ""],
+])
+def test_subwords_equal_those_of_each_word_alone(texts):
+    encoder = subword_encoder(read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    ids, first = encoder.encode(split_words(pa.array(texts, pa.string())))
+    words = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for t in texts]
+    expected = [[i for w in own for i in encoder.encoding.encode_ordinary(" " + w)] + [encoder.end] for own in words]
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == expected
+
+
 def test_word_baseline_and_model_scores(spark):
     rnd = random.Random(10)
     texts = ODD + [_text(rnd, rnd.randint(1, 80)) for _ in range(150)]
