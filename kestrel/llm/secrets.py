@@ -164,16 +164,17 @@ _RUN = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnop
 def _suspects(texts: pa.Array) -> np.ndarray:
     """Whether each text has a run of characters long enough for a hexadecimal string or a candidate."""
     data, offsets = text_bytes(texts)
+    data = np.insert(data, offsets[1:], 32)  # a space after each text, so that no run goes on into the next one
+    offsets = offsets + np.arange(len(offsets))
     starts = _long_runs(_HEX[data])
     digit = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
     runs = _long_runs(_RUN[data])
-    ends = np.flatnonzero(~_RUN[np.append(data, 32)])
+    ends = np.flatnonzero(~_RUN[data])
     runs = runs[digit[ends[np.searchsorted(ends, runs)]] > digit[runs]]  # a digit inside
     found = np.zeros(len(texts), bool)
     for at in (starts, runs):
         found[np.searchsorted(offsets, at, side="right") - 1] = True
-    # a run may go on into the next text
-    return found | np.concatenate([found[1:], [False]]) | np.concatenate([[False], found[:-1]])
+    return found
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -198,6 +198,13 @@ def test_secrets_and_learnt_formats(spark):
     assert [s.kind for s in got[-2].spans] == [1] and got[-1].spans == []
 
 
+def test_secrets_in_neighbouring_texts(spark):
+    keys = [c * 32 for c in "abcdef12"]
+    texts = [*keys[:6], None, keys[6], "", keys[7], "word", "a" * 10, "1" * 10]
+    got = secrets.find_secrets(_frame(spark, texts).coalesce(1)).orderBy("doc_id").collect()
+    assert [[s.value for s in r.spans] for r in got] == [[t] if t in keys else [] for t in texts]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     key = b"test"
     assert sorted(pseudonyms.permute(i, 500, key) for i in range(500)) == list(range(500))
