@@ -99,7 +99,7 @@ def _confirmed(percent: int):
 def _likely(percent: int):
     """Per tile, the classes that have a likely partner outside their component, and which.
 
-    A pair is taken only in the first band that it shares, so no other tile tests it again.
+    A pair is taken only in the first band whose bucket it shares, so no other tile tests it again.
     """
     share = percent / 100
     least = share + (1 - share) / 256 - 6 * (share * (1 - share) / (BANDS * ROWS)) ** 0.5
@@ -109,6 +109,7 @@ def _likely(percent: int):
             ids, side, component, band, size = (tile.column(c).to_numpy() for c in
                                                 ("id", "side", "component", "band", "n_shingles"))
             sketch = np.frombuffer(b"".join(tile.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+            buckets = tile.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
             a, b = tile.column("tile_a")[0].as_py(), tile.column("tile_b")[0].as_py()
             rows, columns = np.flatnonzero(side == a), np.flatnonzero(side == b)
             partners: dict[int, list[int]] = {}
@@ -119,9 +120,8 @@ def _likely(percent: int):
                     others = others[others > i]
                 if not len(others):
                     continue
-                same = sketch[others] == sketch[i]
-                first = same.reshape(len(others), BANDS, ROWS).all(axis=2).argmax(axis=1)
-                found = others[(same.mean(axis=1) >= least) & (first == band[i])]
+                others = others[(sketch[others] == sketch[i]).mean(axis=1) >= least]
+                found = others[(buckets[others] == buckets[i]).argmax(axis=1) == band[i]]
                 if len(found):
                     partners[i] = ids[found].tolist()
                     for j in found:
@@ -194,7 +194,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     open_buckets = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                     .where("low < high").select("bucket"))
     members = (members.join(open_buckets, "bucket", "left_semi").drop("hub")
-               .join(sketches.select("id", "sketch"), "id"))
+               .join(sketches.select("id", "sketch", "bands"), "id"))
     tile = ["bucket", "tile_a", "tile_b"]
     likely = in_groups(tiled(members, "members", "id"), tile).mapInArrow(
         _likely(percent), "bucket long, tile_a int, tile_b int, id long, partners array<long>")

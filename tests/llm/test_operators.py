@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from kestrel.llm import near_duplicates as near_duplicates_
 from kestrel.llm import language_id, packing, pseudonyms, secrets, toxicity
 from kestrel.llm.components import connected_components
 from kestrel.llm.decontamination import common_subsequence, find_benchmark_passages
@@ -84,6 +85,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(_frame(spark, [])).collect() == []
 
 
+def test_a_pair_is_compared_in_the_first_bucket_it_shares():
+    tile = {"bucket": [7, 7], "tile_a": [0, 0], "tile_b": [0, 0], "id": [1, 2], "side": [0, 0], "component": [1, 2], "band": [1, 1],
+            "n_shingles": [90, 90], "sketch": [bytes(near_duplicates_.BANDS * near_duplicates_.ROWS)] * 2,  # low bytes agree in every band
+            "bands": [[5, 7, *range(100, 134)], [6, 7, *range(200, 234)]]}
+    found = near_duplicates_._likely(80)(iter([pa.RecordBatch.from_pydict(tile)]))
+    assert [r["partners"] for batch in found for r in batch.to_pylist()] == [[2], []]
+
+
 def test_vector_links_equal_all_cosines(spark):
     random_ = np.random.default_rng(2)
     centres = random_.standard_normal((20, 16))
