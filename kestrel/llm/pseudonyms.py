@@ -167,16 +167,42 @@ RULES: list[tuple[str, re.Pattern, Callable[[re.Match, bytes], str | None]]] = [
 ]
 
 
+#: How most cards are written. Any grouping is accepted, but next to other numbers this one tells what belongs together.
+_CARD_GROUPS = re.compile(r"[3-6]\d{12,18}|[3-6]\d{3}([ -])(?:\d{4}\1\d{4}\1\d{4}(?:\1\d{1,3})?|\d{6}\1\d{4,5})", re.A)
+
+
+def _values(text: str, pattern: re.Pattern, valid: Callable[[re.Match], str | None],
+            at: int = 0, end: int | None = None) -> Iterator[tuple[int, int, str]]:
+    """Start, end and pseudonym of the values of one kind in a part of a text.
+
+    Other digits or capitals may stand next to a value. So all stretches of whole groups that start
+    within a match are tried, those grouped like a card first and then the longest.
+    """
+    end = len(text) if end is None else end
+    while m := pattern.search(text, at, end):
+        stretches = []
+        for a in (m.start(), *(i + 1 for i in range(m.start(), m.end()) if text[i] in " -")):
+            if longest := pattern.match(text, a, end):
+                stretches += [(a, b) for b in (*(i for i in range(a, longest.end()) if text[i] in " -"), longest.end())]
+        at = m.end()
+        for a, b in sorted(stretches, key=lambda s: (not _CARD_GROUPS.fullmatch(text, *s), s[0] - s[1])):
+            part = pattern.fullmatch(text, a, b)
+            new = valid(part) if part else None
+            if new is not None:
+                if a > m.start():
+                    yield from _values(text, pattern, valid, m.start(), a)
+                yield a, b, new
+                at = b
+                break
+
+
 def pseudonymise_text(text: str, key: bytes) -> tuple[str, int]:
     """The text with every personal value replaced, and how many were."""
     found: list[tuple[int, int, str]] = []
     for name, pattern, rule in RULES:
         own = blake2b(name.encode(), key=key, digest_size=32).digest()
-        for m in pattern.finditer(text):
-            if all(m.end() <= a or m.start() >= b for a, b, _ in found):
-                new = rule(m, own)
-                if new is not None:
-                    found.append((m.start(), m.end(), new))
+        taken = tuple(found)
+        found += _values(text, pattern, lambda m: rule(m, own) if all(m.end() <= a or m.start() >= b for a, b, _ in taken) else None)
     parts, at = [], 0
     for a, b, new in sorted(found):
         parts += [text[at:a], new]

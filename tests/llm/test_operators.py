@@ -229,6 +229,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [(r.text, r.n_replaced) for r in got] == [(t, 0) for t in clean]
 
 
+@pytest.mark.parametrize("before,value,after", [
+    ("", "4111 1111 1111 1111", " 12/25"), ("", "4111 1111 1111 1111", " 123"), ("no 25 ", "4111-1111-1111-1111", ""),
+    ("2024 12 ", "4111 1111 1111 1111", " 7"), ("", "DE89 3704 0044 0532 0130 00", " BIC COBADEFFXXX"),
+    ("AB12 ", "DE89370400440532013000", " EUR 100"), ("2024 ", "4111 1111 1111 1111", " 2025 2026"),
+])
+def test_pseudonyms_of_values_next_to_others(before, value, after):
+    alone = pseudonyms.pseudonymise_text(value, b"test")[0]
+    assert alone != value and pseudonyms.pseudonymise_text(before + value + after, b"test") == (before + alone + after, 1)
+
+
 @pytest.mark.parametrize("texts", [
     ODD + ["it's  a b a", "12ab \u6771\u4eac \U0001f600", "a"],
     ["a\u00a0 \u00a0 \u00a0b", "\u3000", None, "c\u00a0 \u00a0"],  # white space that belongs to words
