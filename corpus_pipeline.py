@@ -8,6 +8,7 @@ never costs more than the stage at hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.llm.decontamination import find_benchmark_passages
 from kestrel.llm.language_id import UNKNOWN, fit_language_model, identify_language
@@ -19,21 +20,35 @@ from kestrel.llm.stages import stored
 from kestrel.plans.dataset import load
 
 
+#: Tells rows apart, as document ids may be null or repeated; stays with a row up to packing.
+ROW = "_row"
+
+
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """The documents with their row numbers, written first if they have none yet, so that the numbers stay."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any text in a language; lang becomes the predicted one."""
     found = identify_language(docs, fit_language_model(docs)).where(f"lang_pred != '{UNKNOWN}'")
-    return found.withColumn("lang", found["lang_pred"]).select(docs.columns)
+    return found.withColumn("lang", found["lang_pred"]).select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates; one without an id only if all are."""
+    docs = _with_rows(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    kept = (docs.select("doc_id", ROW).join(near_duplicates(docs, ROW), ROW)
+            .groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{ROW}"))
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    found = find_benchmark_passages(docs, load(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    docs = _with_rows(docs)
+    found = find_benchmark_passages(docs, load(spark, data_dir, "benchmark"), ROW)
+    return docs.join(found.select(ROW).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
