@@ -6,15 +6,15 @@ the text, changes that by a factor for each class of ids; frequent ids are
 classes of their own, the others share classes by frequency. Long texts are
 scored in overlapping windows, each id once.
 
-The baseline counts words over all training texts. Frequent words, whose number
-is bounded by their least share of all words, are known to every task; counts
-of the others meet the documents that use them in bins of word hashes.
+The baseline counts words over all training texts. Frequent words and pairs of
+ids, whose number is bounded by their least share of all, are known to every
+task; counts of the others meet the documents that use them in bins of hashes.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,17 +26,16 @@ from pyspark.sql import functions as F
 from kestrel.llm.attention import AttentionModel, window_places, windows
 from kestrel.llm.stages import groups, in_groups, stored
 from kestrel.llm.tokens import PIECE_PATTERN
-from kestrel.llm.words import Words, blocks, split_words
+from kestrel.llm.words import Words, blocks, mix, split_words
 
 #: Ids with a class of their own, and classes for all others.
 OWN_CLASSES, SHARED_CLASSES = 112, 16
-#: Ids told apart when they stand before another; the rarest share the last place.
-SEEN_BEFORE = 4_096
+CLASSES = OWN_CLASSES + SHARED_CLASSES
 #: Upper bound (in expectation) of the texts the attention model is trained on, and its steps.
 SAMPLE_TEXTS, STEPS, BATCH_WINDOWS = 1_500, 600, 128
 #: A word with at least this share of all words is frequent: there can be 500,000 at most.
 FREQUENT = 2e-6
-#: The same for pairs of neighbouring ids, 2,000,000 at most; other pairs count by their second id.
+#: The same for pairs of neighbouring ids, 2,000,000 at most.
 FREQUENT_PAIR = 5e-7
 #: Taken from every pair's count in favour of pairs not counted.
 _DISCOUNT = 0.75
@@ -111,46 +110,67 @@ def _neighbours(ids: np.ndarray) -> np.ndarray:
     return np.append(ids[-1:], ids[:-1])  # every text closes with an end id, the last one too
 
 
+def _pair(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return (before << 32 | after).astype(np.uint64)
+
+
+def _split(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def _counts_of(wanted: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each wanted key, 0 for those not among the sorted ``keys``."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, counts[at], 0)
+
+
 class PairCounts:
-    """How likely each subword id is after another one, from counts of ids and of frequent pairs."""
+    """How likely each subword id is after another one, from counts of ids and of all pairs.
 
-    def __init__(self, ids: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> None:
+    Frequent pairs are held here; for the others their counts must be given. ``prior`` holds the
+    probability of each class of ids after each id.
+    """
+
+    def __init__(self, ids: np.ndarray) -> None:
         rank = np.empty(len(ids), np.int64)
         rank[np.argsort(-ids, kind="stable")] = np.arange(len(ids))
         shared = np.log2((rank - OWN_CLASSES).clip(0) + 1) * SHARED_CLASSES / np.log2(len(ids))
         self.class_of = np.where(rank < OWN_CLASSES, rank, OWN_CLASSES + np.minimum(shared.astype(np.int64), SHARED_CLASSES - 1))
-        self.row_of = np.minimum(rank, SEEN_BEFORE - 1)
         self.share = (ids + 0.5) / (ids + 0.5).sum()
-        before, after = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        self.pairs, at = np.unique(self._pair(before, after), return_inverse=True)
-        row, n = self.pairs // len(ids), np.bincount(at, counts, len(self.pairs))
-        total = np.bincount(row, n, SEEN_BEFORE) + 1
-        self.counted = (n - _DISCOUNT) / total[row]
-        self.rest = (_DISCOUNT * np.bincount(row, minlength=SEEN_BEFORE) + 1) / total
-
-    def _pair(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        return self.row_of[before] * len(self.row_of) + after
-
-    def probabilities(self, ids: np.ndarray) -> np.ndarray:
-        """Probability of each id after its predecessor; those of all ids after one sum up to 1."""
-        before = _neighbours(ids)
-        found = self.rest[self.row_of[before]] * self.share[ids]
-        if len(self.pairs):
-            pair = self._pair(before, ids)
-            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            found += np.where(self.pairs[at] == pair, self.counted[at], 0)
-        return found
-
-    def by_class(self) -> np.ndarray:
-        """Probability of each class of ids after an id of each row."""
-        classes = OWN_CLASSES + SHARED_CLASSES
-        row, after = np.divmod(self.pairs, len(self.row_of))
-        counted = np.bincount(row * classes + self.class_of[after], self.counted, SEEN_BEFORE * classes)
-        return counted.reshape(SEEN_BEFORE, classes) + self.rest[:, None] * np.bincount(self.class_of, self.share, classes)
+        self.total = ids + 1.0
+
+    def add_pairs(self, counted: Iterable[tuple[np.ndarray, np.ndarray]], pairs: np.ndarray, counts: np.ndarray) -> None:
+        """Take over the sums that ``_class_sums`` made of all pairs, and the frequent pairs with their counts."""
+        self.prior = np.zeros((len(self.total), CLASSES + 1), np.float32)
+        for key, n in counted:
+            self.prior[_split(key)] = n
+        self.rest = (_DISCOUNT * self.prior[:, CLASSES] + 1) / self.total
+        self.prior = self.prior[:, :CLASSES] / (4 * self.total[:, None]).astype(np.float32)
+        self.prior += self.rest[:, None].astype(np.float32) * np.bincount(self.class_of, self.share, CLASSES).astype(np.float32)
+        self.pairs, self.counts = pairs, counts
+
+    def probabilities(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Probability of each pair's second id after its first; those of all ids after one sum up to 1."""
+        before, after = _split(pairs)
+        return (counts - _DISCOUNT).clip(0) / self.total[before] + self.rest[before] * self.share[after]
 
     def places(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and classes of ids; the place -1 is that of an end id as a row and none as a class."""
-        return self.row_of[ids], np.append(self.class_of[ids], -1)
+        """Rows of ``prior`` and classes of ids; the place -1 is that of an end id as a row and none as a class."""
+        return ids, np.append(self.class_of[ids], -1)
+
+
+def _class_sums(class_of, bins: int):
+    """Of all pairs, for each first id: discounted counts by class of the second, in quarters to stay whole, and how many pairs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
+                (before, after), n = _split(np.frombuffer(keys, np.uint64)), np.frombuffer(counts, np.int64)
+                sums = _summed([_pair(before, class_of.value[after]), _pair(before, np.full(len(n), CLASSES))],
+                               [(4 * (n - _DISCOUNT)).astype(np.int64), np.ones(len(n), np.int64)])
+                yield _rows([*_by_bin(*sums, bins)], ["bin", "keys", "counts"])
+    return run
 
 
 @dataclass
@@ -160,21 +180,26 @@ class LanguageModel:
     pairs: PairCounts
     attention: AttentionModel
 
-    def score(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """log10 probability of each text."""
+    def score(self, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """log10 probability of each text but for its pairs that are not frequent; these pairs, and the text of each."""
         rows, classes = self.pairs.places(ids)
         sequence, start = windows(np.diff(first))
-        total = np.add.reduceat(np.log(self.pairs.probabilities(ids)), first[:-1])
+        pair = _pair(_neighbours(ids), ids)
+        count = _counts_of(pair, self.pairs.pairs, self.pairs.counts)
+        rare = np.flatnonzero(count == 0)
+        known = np.log(self.pairs.probabilities(pair, count))
+        known[rare] = 0
+        total = np.add.reduceat(known, first[:-1])
         for cut in range(0, len(sequence), _WINDOWS_AT_ONCE):
             own = slice(cut, cut + _WINDOWS_AT_ONCE)
             inputs, targets = window_places(first, sequence[own], start[own])
             found = self.attention.log_factors(rows[inputs], classes[targets]).sum(axis=1, dtype=np.float64)
             np.add.at(total, sequence[own], found)
-        return total / np.log(10)
+        return total / np.log(10), pair[rare], np.searchsorted(first, rare, side="right") - 1
 
 
 def _by_bin(hashes: np.ndarray, values: np.ndarray, bins: int) -> Iterator[tuple[int, bytes, bytes]]:
-    at = (hashes >> np.uint64(32)).astype(np.int64) % bins
+    at = (mix(hashes) >> np.uint64(32)).astype(np.int64) % bins
     order = np.argsort(at, kind="stable")
     cuts = np.searchsorted(at[order], np.arange(bins + 1))
     for k in np.flatnonzero(np.diff(cuts)):
@@ -207,7 +232,7 @@ def _count(ranks, bins: int):
                 words += [np.unique(own.hashes, return_counts=True), (np.array([_END]), np.array([part.num_rows]))]
                 found = encoder.encode(own)[0]
                 ids += np.bincount(found, minlength=len(ids))
-                pairs.append(np.unique((_neighbours(found) << 32 | found).astype(np.uint64), return_counts=True))
+                pairs.append(np.unique(_pair(_neighbours(found), found), return_counts=True))
                 if sum(len(keys) for keys, _ in words + pairs) > _PENDING:
                     yield packed(words, pairs)
                     words, pairs = [], []
@@ -242,7 +267,7 @@ def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _train_attention(sample: pa.Table, pairs: PairCounts, ranks: bytes) -> AttentionModel:
-    model = AttentionModel(pairs.by_class())
+    model = AttentionModel(pairs.prior)
     parts = [subword_encoder(ranks).encode(split_words(part.column("text"))) for b in sample.to_batches() for part in blocks(b, "text")]
     if not parts:
         return model
@@ -284,7 +309,12 @@ def score_texts(docs: DataFrame, ranks: bytes, training: Column, id_col: str = "
     ids = np.zeros(subword_encoder(ranks).end + 1, np.int64)
     for row in counts.where("bin = -1").select("keys", "counts").collect():
         ids[np.frombuffer(row[0], np.uint64).astype(np.int64)] = np.frombuffer(row[1], np.int64)
-    pairs = PairCounts(ids, *_frequent(counts.where("bin < -1"), FREQUENT_PAIR * ids.sum()))
+    pairs, all_pairs = PairCounts(ids), counts.where("bin < -1")
+    sums = (in_groups(all_pairs.select("keys", "counts").mapInArrow(_class_sums(spark.sparkContext.broadcast(pairs.class_of), bins),
+                                                                    "bin long, keys binary, counts binary"), ["bin"])
+            .mapInArrow(_merge, "bin long, keys binary, counts binary, distinct long, total long").select("keys", "counts").collect())
+    pairs.add_pairs(((np.frombuffer(k, np.uint64), np.frombuffer(n, np.int64)) for k, n in sums),
+                    *_frequent(all_pairs, FREQUENT_PAIR * ids.sum()))
     learnt = known.count()
     sample = (known.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < 1_000_000 * SAMPLE_TEXTS / max(learnt, 1))
               .orderBy(F.xxhash64("text")).toArrow())
@@ -299,14 +329,15 @@ def score_texts(docs: DataFrame, ranks: bytes, training: Column, id_col: str = "
                 n = part.num_rows
                 hashes = np.append(own.hashes, np.full(n, _END))
                 doc = np.append(np.repeat(np.arange(n), np.diff(own.first)), np.arange(n))
-                at = np.minimum(np.searchsorted(word, hashes), max(len(word) - 1, 0))
-                hit = word[at] == hashes if len(word) else np.zeros(len(hashes), bool)
-                base = np.bincount(doc[hit], np.log10(count[at[hit]] + 0.5), n)
+                found = _counts_of(hashes, word, count)
+                hit = found > 0
+                base = np.bincount(doc[hit], np.log10(found[hit] + 0.5), n)
+                likely, pair, user = language.score(*encoder.encode(own))
                 yield pa.record_batch([
                     pa.array(np.full(n, -1)), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()), part.column("row"), part.column("id"),
                     pa.array(np.bincount(doc, minlength=n)), pa.array(np.bincount(doc[hit], minlength=n)), pa.array(base),
-                    pa.array(language.score(*encoder.encode(own)))], names=names)
-                rare = [*_by_bin(hashes[~hit], row[doc[~hit]], bins)]
+                    pa.array(likely)], names=names)
+                rare = [*_by_bin(hashes[~hit], row[doc[~hit]], bins), *((-2 - k, *own) for k, *own in _by_bin(pair, row[user], bins))]
                 if rare:
                     k = len(rare)
                     yield pa.record_batch([*(pa.array(c) for c in zip(*rare)), *(pa.nulls(k, t) for t in (
@@ -318,36 +349,38 @@ def score_texts(docs: DataFrame, ranks: bytes, training: Column, id_col: str = "
         score, f"bin long, keys binary, rows binary, row long, id {kind}, n_tokens long, n_known long, base double, score double"), "scores")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = model.value[0].pairs
         for group in groups(batches, ["bin"]):
             hashes = [np.frombuffer(k, np.uint64) for k in group.column("keys").to_pylist()]
             users, tallies = group.column("rows").to_pylist(), group.column("counts").to_pylist()
-            word = [(h, np.frombuffer(c, np.int64)) for h, c in zip(hashes, tallies) if c is not None]
+            counted = [(h, np.frombuffer(c, np.int64)) for h, c in zip(hashes, tallies) if c is not None]
             used = [(h, np.frombuffer(r, np.int64)) for h, r in zip(hashes, users) if r is not None]
-            if word and used:
-                key, count = word[0]  # sorted, and one row for each bin
+            if used:
                 wanted, row = (np.concatenate(c) for c in zip(*used))
-                at = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
-                n = np.where(key[at] == wanted, count[at], 0)
+                n = _counts_of(wanted, *(counted or [(wanted[:0], row[:0])])[0])  # sorted, and one row for each bin
                 own, where = np.unique(row, return_inverse=True)
-                values = np.stack([np.bincount(where, n > 0), np.bincount(where, np.log10(n + 0.5)), np.bincount(where)], axis=1)
-                yield _rows([*_by_bin(own.view(np.uint64) << np.uint64(32), values, bins)], ["bin", "rows", "sums"])
+                none = np.zeros(len(own))
+                if group.column("bin")[0].as_py() < 0:
+                    sums = [none, none, np.bincount(where, np.log10(pairs.probabilities(wanted, n)))]
+                else:
+                    sums = [np.bincount(where, n > 0), np.bincount(where, np.log10(n + 0.5)), none]
+                yield _rows([*_by_bin(own.view(np.uint64), np.stack(sums, axis=1), bins)], ["bin", "rows", "sums"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ["bin"]):
             row, values = (np.frombuffer(b"".join(group.column(c).to_pylist()), kind) for c, kind in (("rows", np.int64), ("sums", np.float64)))
-            own, where = np.unique(row >> 32, return_inverse=True)
-            known, base, looked = (np.bincount(where, v) for v in values.reshape(-1, 3).T)
-            yield pa.record_batch([pa.array(own), pa.array(known.astype(np.int64)), pa.array(base), pa.array(looked.astype(np.int64))],
-                                  names=["row", "more_known", "more_base", "looked_up"])
+            own, where = np.unique(row, return_inverse=True)
+            known, base, score = (np.bincount(where, v) for v in values.reshape(-1, 3).T)
+            yield pa.record_batch([pa.array(own), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)],
+                                  names=["row", "more_known", "more_base", "more_score"])
 
-    rare = scored.where("bin >= 0").select("bin", "keys", "rows", F.lit(None).cast("binary").alias("counts"))
-    both = rare.unionAll(words.select("bin", "keys", F.lit(None).cast("binary"), "counts"))
+    rare = scored.where("bin != -1").select("bin", "keys", "rows", F.lit(None).cast("binary").alias("counts"))
+    both = rare.unionAll(counts.where("bin != -1").select("bin", "keys", F.lit(None).cast("binary"), "counts"))
     found = in_groups(both, ["bin"]).mapInArrow(look_up, "bin long, rows binary, sums binary")
-    more = in_groups(found, ["bin"]).mapInArrow(add_up, "row long, more_known long, more_base double, looked_up long")
-    zero = {"more_known": 0, "more_base": 0.0, "looked_up": 0}
-    unseen = float(np.log10(0.5))  # words in bins without any training word
-    return (scored.where("bin = -1").drop("bin", "keys", "rows").join(more, "row", "left").fillna(zero)
-            .withColumn("frequent", F.col("n_known")).withColumn("n_known", F.col("n_known") + F.col("more_known"))
-            .select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("base") + F.col("more_base") + unseen * (F.col("n_tokens") - F.col("frequent") - F.col("looked_up"))
-                     - floor * F.col("n_tokens")).alias("base_score"), "score"))
+    more = in_groups(found, ["bin"]).mapInArrow(add_up, "row long, more_known long, more_base double, more_score double")
+    return (scored.where("bin = -1").drop("bin", "keys", "rows").join(more, "row", "left")
+            .fillna({"more_known": 0, "more_base": 0.0, "more_score": 0.0})
+            .select(F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.col("more_known")).alias("n_known"),
+                    F.lit(total).cast("long").alias("train_tokens"),
+                    (F.col("base") + F.col("more_base") - floor * F.col("n_tokens")).alias("base_score"),
+                    (F.col("score") + F.col("more_score")).alias("score")))

@@ -16,7 +16,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from kestrel.llm import near_duplicates as near_duplicates_
-from kestrel.llm import language_id, packing, pseudonyms, secrets, toxicity
+from kestrel.llm import language_id, language_model, packing, pseudonyms, secrets, toxicity
 from kestrel.llm.components import connected_components
 from kestrel.llm.decontamination import common_subsequence, find_benchmark_passages
 from kestrel.llm.embedding_duplicates import near_duplicate_vectors
@@ -252,6 +252,19 @@ def test_subwords_equal_those_of_each_word_alone(texts):
     assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == expected
 
 
+def test_rare_pairs_count_like_frequent_ones(spark, monkeypatch):
+    rnd = random.Random(12)
+    docs = _frame(spark, [_text(rnd, 40) for _ in range(60)])
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+    def scores():
+        return [r.score for r in score_texts(docs, ranks, docs.doc_id % 5 != 1).orderBy("doc_id").collect()]
+
+    all_frequent = scores()
+    monkeypatch.setattr(language_model, "FREQUENT_PAIR", 0.01)
+    assert scores() == pytest.approx(all_frequent)
+
+
 def test_word_baseline_and_model_scores(spark):
     rnd = random.Random(10)
     texts = ODD + [_text(rnd, rnd.randint(1, 80)) for _ in range(150)]
