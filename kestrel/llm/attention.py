@@ -109,13 +109,13 @@ class AttentionModel:
         np.add.at(g["token"], inputs, to_x)
         return g
 
-    def fit(self, batches: Iterator[tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.02) -> None:
-        """Adam steps, one for each batch of windows, with a rate that falls to zero."""
+    def fit(self, batches: Iterator[tuple[np.ndarray, np.ndarray]], rate: float) -> None:
+        """Adam steps, one for each batch of windows."""
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        for t, (inputs, targets) in zip(range(1, steps + 1), batches):
+        for t, (inputs, targets) in enumerate(batches, 1):
             for k, g in self._gradients(inputs, targets).items():
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.01 * (g * g - square[k])
-                step = rate * (1 - (t - 1) / steps) / (1 - 0.9 ** t) * mean[k] / (np.sqrt(square[k] / (1 - 0.99 ** t)) + 1e-8)
+                step = rate / (1 - 0.9 ** t) * mean[k] / (np.sqrt(square[k] / (1 - 0.99 ** t)) + 1e-8)
                 self.weights[k] -= step.astype(np.float32)

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +32,10 @@ from kestrel.llm.words import Words, blocks, mix, split_words
 #: Ids with a class of their own, and classes for all others.
 OWN_CLASSES, SHARED_CLASSES = 112, 16
 CLASSES = OWN_CLASSES + SHARED_CLASSES
-#: Upper bound (in expectation) of the texts the attention model is trained on, and its steps.
-SAMPLE_TEXTS, STEPS, BATCH_WINDOWS = 1_500, 600, 128
+#: Learning rate of each round of training, windows in a step, and the least steps of a task in a round.
+RATES, BATCH_WINDOWS, LEAST_STEPS = (0.02, 0.01, 0.003), 128, 100
+#: Tasks whose weights are added up together before they reach the driver.
+_TASKS_SUMMED = 32
 #: A word with at least this share of all words is frequent: there can be 500,000 at most.
 FREQUENT = 2e-6
 #: The same for pairs of neighbouring ids, 2,000,000 at most.
@@ -266,23 +269,73 @@ def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
     return key[order], found["n"].to_numpy()[order]
 
 
-def _train_attention(sample: pa.Table, pairs: PairCounts, ranks: bytes) -> AttentionModel:
-    model = AttentionModel(pairs.prior)
-    parts = [subword_encoder(ranks).encode(split_words(part.column("text"))) for b in sample.to_batches() for part in blocks(b, "text")]
-    if not parts:
-        return model
-    rows, classes = pairs.places(np.concatenate([p[0] for p in parts]))
-    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))])
-    sequence, start = windows(np.diff(first))
-    random = np.random.default_rng(3)
+def _training_batches(parts: Iterator[tuple[np.ndarray, np.ndarray]], pairs: PairCounts,
+                      used: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All windows of all parts in batches, again if they are too few; ``used`` counts the ids they show."""
+    random, steps, again = np.random.default_rng(3), 0, []
 
-    def batches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        while True:
-            own = random.integers(0, len(sequence), BATCH_WINDOWS)
+    def dealt(ids: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        rows, classes = pairs.places(ids)
+        sequence, start = windows(np.diff(first))
+        order = random.permutation(len(sequence))
+        for cut in range(0, len(order), BATCH_WINDOWS):
+            own = order[cut:cut + BATCH_WINDOWS]
             inputs, targets = window_places(first, sequence[own], start[own])
             yield rows[inputs], classes[targets]
 
-    model.fit(batches(), STEPS)
+    for part in parts:
+        used += np.bincount(part[0], minlength=len(used))
+        if steps < LEAST_STEPS:
+            again.append(part)
+        for batch in dealt(*part):
+            yield batch
+            steps += 1
+    while again and steps < LEAST_STEPS:
+        for part in again:
+            for batch in dealt(*part):
+                yield batch
+                steps += 1
+
+
+def _train(ranks, pairs, weights, rate: float):
+    """Train on a task's texts; the change of all weights, times the ids it was learnt from, and these numbers of ids."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, model = subword_encoder(ranks.value), AttentionModel(pairs.value.prior)
+        model.weights = {k: v.copy() for k, v in weights.value.items()}
+        used = np.zeros(len(pairs.value.total), np.float32)
+        parts = (encoder.encode(split_words(part.column("text"))) for batch in batches for part in blocks(batch, "text"))
+        model.fit(_training_batches(parts, pairs.value, used), rate)
+        if used.any():
+            change = [((w - weights.value[k]) * (used[:, None] if k == "token" else used.sum())).ravel() for k, w in model.weights.items()]
+            yield _rows([(TaskContext.get().partitionId() // _TASKS_SUMMED, np.concatenate([used, *change]).tobytes())], ["bin", "sums"])
+    return run
+
+
+def _add_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in groups(batches, ["bin"]):
+        total = sum(np.frombuffer(x.as_buffer(), np.float32) for x in group.column("sums"))
+        yield _rows([(total.tobytes(),)], ["sums"])
+
+
+def _train_attention(texts: DataFrame, pairs: PairCounts, ranks) -> AttentionModel:
+    """Learn from all texts, each in one of several rounds.
+
+    In a round every task trains on its own texts, from the same weights. The mean of their results, by
+    the ids that each learnt from, starts the next round; an id's own vector counts by that id alone.
+    """
+    context, model = texts.sparkSession.sparkContext, AttentionModel(pairs.prior)
+    sent = context.broadcast(pairs)
+    for k, rate in enumerate(RATES):
+        own = texts.where(F.pmod(F.xxhash64("text", F.lit("round")), F.lit(len(RATES))) == k)
+        changes = own.mapInArrow(_train(ranks, sent, context.broadcast(model.weights), rate), "bin long, sums binary")
+        total = sum(np.frombuffer(r[0], np.float32) for r in in_groups(changes, ["bin"]).mapInArrow(_add_changes, "sums binary").collect())
+        if np.ndim(total):
+            used, at = total[:len(pairs.total)], len(pairs.total)
+            for name, w in model.weights.items():
+                count = np.maximum(used, 1)[:, None] if name == "token" else used.sum()
+                model.weights[name] = w + total[at:at + w.size].reshape(w.shape) / count
+                at += w.size
+    sent.unpersist()
     return model
 
 
@@ -315,10 +368,7 @@ def score_texts(docs: DataFrame, ranks: bytes, training: Column, id_col: str = "
             .mapInArrow(_merge, "bin long, keys binary, counts binary, distinct long, total long").select("keys", "counts").collect())
     pairs.add_pairs(((np.frombuffer(k, np.uint64), np.frombuffer(n, np.int64)) for k, n in sums),
                     *_frequent(all_pairs, FREQUENT_PAIR * ids.sum()))
-    learnt = known.count()
-    sample = (known.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < 1_000_000 * SAMPLE_TEXTS / max(learnt, 1))
-              .orderBy(F.xxhash64("text")).toArrow())
-    model = spark.sparkContext.broadcast((LanguageModel(pairs, _train_attention(sample, pairs, ranks)), table))
+    model = spark.sparkContext.broadcast((LanguageModel(pairs, _train_attention(known, pairs, sent)), table))
     floor = float(np.log10(total + 0.5 * (distinct + 1))) if total else float(np.log10(0.5))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -252,6 +252,28 @@ def test_subwords_equal_those_of_each_word_alone(texts):
     assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == expected
 
 
+def test_attention_learns_from_every_text(spark, monkeypatch):
+    rnd = random.Random(13)
+    docs = _frame(spark, [_text(rnd, 4) for _ in range(3_000)])
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    seen, train = spark.sparkContext.accumulator(0), language_model._train
+
+    def watched(*args):
+        run = train(*args)
+
+        def counting(batches):
+            def counted():
+                for batch in batches:
+                    seen.add(batch.num_rows)
+                    yield batch
+            return run(counted())
+        return counting
+
+    monkeypatch.setattr(language_model, "_train", watched)
+    score_texts(docs, ranks, docs.doc_id >= 0)
+    assert seen.value == 3_000
+
+
 def test_rare_pairs_count_like_frequent_ones(spark, monkeypatch):
     rnd = random.Random(12)
     docs = _frame(spark, [_text(rnd, 40) for _ in range(60)])
