@@ -27,10 +27,25 @@ CONTAINER_ID = "bodycontent"
 OUTPUT_SCHEMA = "line_id long, name string, n_chars int, hrefs array<string>, well_formed boolean"
 
 
-#: A document type declaration before the first element, with its external identifier apart.
+#: A document type declaration with its external identifier apart.
 _EXTERNAL_TYPE = re.compile(
-    r"""\A((?:[^<]|<[?]|<!--.*?-->)*<!DOCTYPE\s+[^\s>\[]+)\s+(?:PUBLIC\s+(?:"[^"]*"|'[^']*')|SYSTEM)\s+(?:"[^"]*"|'[^']*')""",
-    re.DOTALL)
+    r"""(<!DOCTYPE\s+[^\s>\[]+)\s+(?:PUBLIC\s+(?:"[^"]*"|'[^']*')|SYSTEM)\s+(?:"[^"]*"|'[^']*')""")
+
+
+def _without_external_type(markup: str) -> str:
+    """The markup without the external identifier of its document type.
+
+    With one, the parser would silently skip undeclared entities in attributes.
+    """
+    at = markup.find("<")
+    while at >= 0:  # comments and processing instructions may come first
+        close = "-->" if markup.startswith("<!--", at) else "?>" if markup.startswith("<?", at) else None
+        if close is None:
+            break
+        end = markup.find(close, at + 4 if close == "-->" else at + 2)
+        at = markup.find("<", end + len(close)) if end >= 0 else -1
+    found = _EXTERNAL_TYPE.match(markup, at) if at >= 0 else None
+    return markup[:found.end(1)] + markup[found.end():] if found else markup
 
 
 class _IllFormed(Exception):
@@ -41,8 +56,7 @@ def scan_markup(markup: str | None, container_id: str = CONTAINER_ID) -> tuple[l
     """(hrefs, well_formed) for one page; hrefs is None when ill-formed."""
     if markup is None:
         return None, False
-    # With an external type the parser would silently skip undeclared entities in attributes.
-    markup = _EXTERNAL_TYPE.sub(r"\1", markup, count=1)
+    markup = _without_external_type(markup)
     hrefs: list[str] = []
     scopes: list[bool] = []
     open_scopes = 0

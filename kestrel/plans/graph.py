@@ -326,7 +326,7 @@ def sparse_matvec(spark: SparkSession, data_dir: str, strategy: str = "column")
     """Transition matrix times the start vector, one value per page (0.0 without cells)."""
     graph = page_graph(spark, data_dir)
     x = rk.initial_ranks(graph.nodes("empty"), max(graph.n_pages, 1))
-    product = rk.matvec(graph.matrix("real"), x, strategy, graph.n_pages)
+    product = rk.matvec(graph.matrix("real"), x, strategy)
     return (graph.pages_ids.select("id").join(product, "id", "left")
             .select("id", F.coalesce("value", F.lit(0.0)).alias("value")))
 

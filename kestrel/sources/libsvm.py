@@ -29,7 +29,7 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int, as_array: boo
     """
     terms = F.split("value", " ")
     value = F.transform(F.sequence(F.lit(1), F.lit(num_features)), lambda i: F.coalesce(
-        parse_decimal(F.substring_index(F.get(
-            F.filter(terms, lambda t: t.startswith(F.concat(i.cast("string"), F.lit(":")))), F.lit(0)), ":", -1)), F.lit(0.0)))
+        parse_decimal(F.get(F.split(F.get(
+            F.filter(terms, lambda t: t.startswith(F.concat(i.cast("string"), F.lit(":")))), F.lit(0)), ":", 2), F.lit(1))), F.lit(0.0)))
     df = spark.read.text(path).select(parse_decimal(terms[0]).alias("label"), value.alias("features"))
     return df if as_array else df.select("label", array_to_vector("features").alias("features"))

@@ -140,6 +140,6 @@ def test_libsvm_line_with_a_text_slot_is_kept(spark):
     from kestrel.session import new_run_dir
     from kestrel.sources.libsvm import read_libsvm, write_libsvm_lines
     path = new_run_dir(spark, "libsvm-text-slot")
-    write_libsvm_lines(spark.createDataFrame([("1 1:2.5 2:L41 12:7",), ("0",)], "line string"), path)
+    write_libsvm_lines(spark.createDataFrame([("1 1:2.5 2:L41 3:12:30 12:7",), ("0",)], "line string"), path)
     got = sorted((r.label, r.features) for r in read_libsvm(spark, path, 12).collect())
     assert got == [(0.0, [0.0] * 12), (1.0, [2.5] + [0.0] * 10 + [7.0])]

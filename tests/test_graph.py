@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -116,6 +117,8 @@ def test_hand_graph_tables(hand_graph):
     assert tuple(stats) == (6, 5, 1)
     ghosts = [tuple(r) for r in g.ghost_targets(hand_graph.edges, hand_graph.pages).collect()]
     assert ghosts == [("Z", 2, 2)]
+    unlinked = g.pages_without_inlinks(hand_graph.vertices, hand_graph.real_edges)
+    assert sorted(tuple(r) for r in unlinked.collect()) == [(4, "E"), (5, "F")]
 
 
 def test_adjacency_without_links_fails(spark):
@@ -424,3 +427,13 @@ def test_standard_ranks_match_brute_force_on_odd_rows(spark, odd_dir):
     assert set(got) == set(expected)
     for name, value in expected.items():
         assert got[name] == pytest.approx(value, rel=1e-9, abs=1e-15)
+
+
+@pytest.mark.parametrize("doctype", ["", '<!DOCTYPE html PUBLIC "-//X//EN" "http://example.org/x.dtd">'])
+@pytest.mark.parametrize("before", ["<!-- a -->" * 1000, "<!--<!DOCTYPE x SYSTEM 'y'>-->" * 1000, "<?p <a ?>" * 1000, "<!-- never closed " * 1000])
+def test_many_comments_before_the_first_element(before, doctype):
+    began = time.perf_counter()
+    closed = "never" not in before
+    assert scan_markup(f'{before}{doctype}<r><div id="bodyContent"><a href="x"/></div></r>') == ((["x"], True) if closed else (None, False))
+    assert scan_markup(f'{before}{doctype}<r title="&nbsp;"/>') == (None, False)
+    assert time.perf_counter() - began < 1
