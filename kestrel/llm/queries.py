@@ -84,7 +84,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         own = F.filter("spans", lambda s: s.kind < least_kind)
         return F.array_join(F.transform(own, lambda s: F.concat_ws(":", names[s.kind], s.start, s.end)), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{SECRET_KINDS[k]}") for k in range(3)]
+    def counted(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{SECRET_KINDS[kind]}")
+
+    counts = [counted(kind) for kind in range(3)]
     return found.select("doc_id", *counts, F.sha2(listed(3).cast("binary"), 256).alias("base_sha256"), listed(4).alias("spans"))
 
 

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -47,9 +49,11 @@ def fixed_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def candidates(text: str, taken: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
-    """Long runs of credential characters that overlap no span in ``taken``."""
+    """Long runs of credential characters that overlap no span in ``taken``, which is sorted by start."""
+    starts = [start for _, start, _, _ in taken]
+    ends = [0, *accumulate((end for _, _, end, _ in taken), max)]  # the furthest end of the first i spans
     return [(3, m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text)
-            if all(m.end() <= s or m.start() >= e for _, s, e, _ in taken)]
+            if ends[bisect_left(starts, m.end())] <= m.start()]
 
 
 _SYMBOLS = np.zeros(256, np.uint8)
@@ -63,12 +67,13 @@ _CLASS_SIZE = np.array([6, 10, 6, 20, 6, 20])
 class FormatAutomaton:
     """``step[state][symbol]`` is the next state or -1, ``cost`` what the symbol costs in bits there.
 
-    ``limit`` is the greatest cost per character that still counts as a credential.
+    ``limit`` is the greatest cost per character that still counts as a credential; without
+    known credentials nothing does.
     """
 
     step: np.ndarray
     cost: np.ndarray
-    limit: float = math.inf
+    limit: float = -math.inf
 
     def bits(self, value: str) -> float:
         """Negative log2 likelihood per character; infinite if no known format fits."""
@@ -111,8 +116,6 @@ def learn_formats(values: list[str], alpha: float = 0.05, quantile: float = 0.95
                 if any(abs(x / m - y / n) > bound for x, y in zip(count[a], count[b])):
                     return False
             pairs += [(x, y) for x, y in zip(child[a], child[b]) if x >= 0 and y >= 0 and x != y]
-            if len(pairs) > 10_000:
-                return False
         return True
 
     def fold(a: int, b: int) -> None:
