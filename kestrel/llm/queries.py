@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.byte_bpe import decode_ids, encode_texts, tokenizer_of_ranks
 from kestrel.llm.decontamination import find_benchmark_passages
 from kestrel.llm.embedding_duplicates import near_duplicate_vectors
 from kestrel.llm.grams import sample_by_class
@@ -111,3 +112,11 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     scores = score_texts(load(spark, data_dir, "documents"), ranks, training=_fold(5) != 1)
     return scores.select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents by the ranks of the byte-level BPE, decode the ids, and digest both."""
+    tokenizer = tokenizer_of_ranks(read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    tokens = encode_texts(load(spark, data_dir, "documents"), tokenizer).drop("starts")
+    return decode_ids(tokens, tokenizer).select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                                                F.sha2("decoded", 256).alias("decoded_sha256"), "n_split")
