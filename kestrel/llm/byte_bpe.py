@@ -25,9 +25,9 @@ from kestrel.llm.tokens import PIECE_PATTERN
 from kestrel.llm.words import blocks, text_bytes
 
 #: Bytes of text whose distinct words are looked up together.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 #: Distinct words a worker remembers before it starts over; bounds its memory.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 300_000
 
 
 def byte_characters() -> list[str]:
