@@ -23,18 +23,22 @@ def filter_pages(pages: DataFrame, pattern: str = ARTICLE_NAME_PATTERN) -> DataF
     return pages.where(F.col("name").rlike(pattern))
 
 
-def extract_links(pages: DataFrame, partitions: int | None = None) -> DataFrame:
+def extract_links(pages: DataFrame, partitions: int | None = None, with_text: bool = False) -> DataFrame:
     """(line_id, name, n_chars, hrefs, well_formed) per page, by a strict XML scan.
 
     ``hrefs`` are the anchor targets inside the content scope in document
     order, null when the page is not well-formed XML. ``partitions`` deals the
-    pages out before the scan; by default the session setting decides.
+    pages out before the scan; by default the session setting decides. With
+    ``with_text`` the same scan adds ``text``, the content scope's character data with
+    a line feed for each tag and comment.
     """
     ship_by_value(xml_links)
     narrow = pages.select("line_id", "name", "html", F.length("html").alias("n_chars"))
     partitions = partitions or parse_partitions(pages.sparkSession)
     if partitions and not pages.isStreaming:
         narrow = narrow.repartition(partitions)
+    if with_text:
+        return narrow.mapInArrow(xml_links.scan_batches_with_text, f"{xml_links.OUTPUT_SCHEMA}, text string")
     return narrow.mapInArrow(xml_links.scan_batches, xml_links.OUTPUT_SCHEMA)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import tokens
@@ -95,3 +95,18 @@ def approx_top_words(df: DataFrame, col: str = "value", support: float = 0.0015,
         .where(F.col("n_est") >= F.col("total") * F.lit(support))
         .select("word", F.col("n_est").cast("long").alias("n_est"))
     )
+
+
+def keywords(counts: DataFrame, key: str, k: int = 10) -> DataFrame:
+    """(key, word, n, score): the k words that best set each value of ``key`` apart from the others.
+
+    ``counts`` holds (key, word, n). A word scores its count times the logarithm of how many times
+    more values of ``key`` there are than values that hold it. Scores are compared to nine places,
+    ties go to the smaller word. Words that all values hold are never keywords.
+    """
+    spread = counts.groupBy("word").agg(F.count("*").alias("holders"))
+    total = counts.agg(F.countDistinct(key).alias("keys"))
+    scored = (counts.join(spread, "word").crossJoin(F.broadcast(total)).where("holders < keys")
+              .withColumn("score", F.col("n") * F.log(F.col("keys") / F.col("holders"))))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(F.round("score", 9).desc(), "word"))
+    return scored.withColumn("place", place).where(F.col("place") <= k).select(key, "word", "n", "score")

@@ -52,8 +52,13 @@ class _IllFormed(Exception):
     pass
 
 
-def scan_markup(markup: str | None, container_id: str = CONTAINER_ID) -> tuple[list[str] | None, bool]:
-    """(hrefs, well_formed) for one page; hrefs is None when ill-formed."""
+def scan_markup(markup: str | None, container_id: str = CONTAINER_ID,
+                text: list[str] | None = None) -> tuple[list[str] | None, bool]:
+    """(hrefs, well_formed) for one page; hrefs is None when ill-formed.
+
+    A list given as ``text`` receives the character data inside the scope, with a line feed for
+    each tag and comment.
+    """
     if markup is None:
         return None, False
     markup = _without_external_type(markup)
@@ -64,6 +69,8 @@ def scan_markup(markup: str | None, container_id: str = CONTAINER_ID) -> tuple[l
 
     def start(tag: str, attrs: dict[str, str]) -> None:
         nonlocal open_scopes
+        if text is not None:
+            gap()
         lowered = tag.lower()
         if lowered == "a" and open_scopes > 0:
             href = attrs.get("href")
@@ -77,17 +84,30 @@ def scan_markup(markup: str | None, container_id: str = CONTAINER_ID) -> tuple[l
 
     def end(tag: str) -> None:
         nonlocal open_scopes
+        if text is not None:
+            gap()
         if scopes.pop():
             open_scopes -= 1
 
     def skipped(entity: str, is_parameter: bool) -> None:
         raise _IllFormed(entity)
 
+    def characters(data: str) -> None:
+        if open_scopes > 0:
+            text.append(data)
+
+    def gap(*args: object) -> None:
+        if open_scopes > 0:
+            text.append("\n")
+
     parser = expat.ParserCreate()
     parser.SetParamEntityParsing(expat.XML_PARAM_ENTITY_PARSING_NEVER)
     parser.StartElementHandler = start
     parser.EndElementHandler = end
     parser.SkippedEntityHandler = skipped
+    if text is not None:
+        parser.CharacterDataHandler = characters
+        parser.CommentHandler = gap
     parser.ExternalEntityRefHandler = lambda *args: 0
     try:
         parser.Parse(markup, True)
@@ -106,3 +126,18 @@ def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([r[0] for r in results], pa.list_(pa.string())),
              pa.array([r[1] for r in results], pa.bool_())],
             names=["line_id", "name", "n_chars", "hrefs", "well_formed"])
+
+
+def scan_batches_with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """As ``scan_batches``, with the text of each page's content (null when ill-formed) in ``text``."""
+    for batch in batches:
+        rows: list[tuple] = []
+        for markup in batch.column("html").to_pylist():
+            text: list[str] = []
+            hrefs, well_formed = scan_markup(markup, text=text)
+            rows.append((hrefs, well_formed, "".join(text) if well_formed else None))
+        hrefs, well_formed, texts = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("line_id"), batch.column("name"), batch.column("n_chars"), pa.array(hrefs, pa.list_(pa.string())),
+             pa.array(well_formed, pa.bool_()), pa.array(texts, pa.string())],
+            names=["line_id", "name", "n_chars", "hrefs", "well_formed", "text"])

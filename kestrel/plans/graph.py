@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import graph as g
 from kestrel.operators import links as lk
 from kestrel.operators import ranking as rk
+from kestrel.operators.clusters import clusters, hubs_and_authorities
 from kestrel.operators.text import top_k
 from kestrel.plans.dataset import load
 from kestrel.session import cut_lineage, new_run_dir
@@ -518,3 +519,27 @@ def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.sum("n").alias("n_links"), F.sum(F.when(F.col("mutual") == 1, F.col("n"))).alias("n_reciprocal")))
     return (graph.vertices.select("name", F.col("id").alias("src")).join(counts, "src", "left")
             .select("name", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_links", "n_reciprocal"))))
+
+
+def page_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's island of the link graph: its smallest page name and its number of pages."""
+    graph = page_graph(spark, data_dir)
+    return named_clusters(graph.vertices, graph.real_edges)
+
+
+def named_clusters(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(name, cluster, n_pages) of (name, id) vertices; a page without links is a cluster of its own.
+
+    Ids ascend with the names, so the smallest id of a cluster stands for its smallest name.
+    """
+    of = vertices.join(clusters(edges), "id", "left").select("id", "name", F.coalesce("cluster", "id").alias("cluster"))
+    sizes = of.groupBy("cluster").agg(F.count("*").alias("n_pages"))
+    heads = vertices.select(F.col("id").alias("cluster"), F.col("name").alias("head")).join(sizes, "cluster")
+    return of.join(heads, "cluster").select("name", F.col("head").alias("cluster"), "n_pages")
+
+
+def hub_authority_scores(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
+    """Per page, how good a collection of links it is (hub) and how well collected (authority)."""
+    graph = page_graph(spark, data_dir)
+    scores = hubs_and_authorities(graph.vertices, graph.real_edges, steps)
+    return graph.vertices.join(scores, "id").select("name", "hub", "authority")

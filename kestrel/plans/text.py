@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import text as ops
 from kestrel.plans.dataset import load
 from kestrel.session import new_run_dir
+from kestrel.sources.tables import rewritten
 from kestrel.sources.text import write_lines
 
 
@@ -55,6 +56,11 @@ def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.word_count_by(load(spark, data_dir, "text_lines"), "file")
 
 
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that best set each file apart from the others."""
+    return ops.keywords(rewritten(word_count_by_file(spark, data_dir), "word-counts"), "file")
+
+
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, blank lines, token occurrences and distinct tokens."""
     return ops.corpus_stats(load(spark, data_dir, "text_lines"))
@@ -97,6 +103,13 @@ FROM (SELECT file, unnest(toks) AS word FROM ({_TOKENS_SQL}) t) w
 GROUP BY file, word
 """
 
+FILE_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_BY_FILE_SQL}),
+     s AS (SELECT file, word, n, n * ln((SELECT count(DISTINCT file) FROM c) / count(*) OVER (PARTITION BY word)) AS score FROM c)
+SELECT file, word, n, score FROM s WHERE score > 0
+QUALIFY row_number() OVER (PARTITION BY file ORDER BY round(score, 9) DESC, word) <= 10
+"""
+
 CORPUS_STATS_SQL = f"""
 SELECT (SELECT count(*) FROM text_lines) AS n_lines,
        (SELECT count(*) FROM ({_TOKENS_SQL}) t WHERE len(toks) = 0) AS n_blank,

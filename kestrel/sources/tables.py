@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.session import new_run_dir
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
@@ -25,6 +27,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def rewritten(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a fresh folder under the checkpoint root, and read back.
+
+    Cuts the lineage like a checkpoint, but the result has the size of its files. A checkpoint keeps
+    its plan's estimate, and where a loop joins a table with itself that grows beyond all bounds.
+    """
+    folder = new_run_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
     """Write several tables, each to its own folder under ``folder``."""
     return {name: write_table(df, folder, name) for name, df in tables.items()}

@@ -17,6 +17,7 @@ SQL_CASES = [
     ("unlabelled_events", jobs.unlabelled_events, jobs.UNLABELLED_EVENTS_SQL),
     ("event_features", jobs.event_features, jobs.EVENT_FEATURES_SQL),
     ("libsvm_lines", jobs.libsvm_lines, jobs.LIBSVM_LINES_SQL),
+    ("target_associations", jobs.target_associations, jobs.TARGET_ASSOCIATIONS_SQL),
     ("checklist_quarantine", jobs.checklist_quarantine, jobs.CHECKLIST_QUARANTINE_SQL),
 ]
 
@@ -143,3 +144,30 @@ def test_libsvm_line_with_a_text_slot_is_kept(spark):
     write_libsvm_lines(spark.createDataFrame([("1 1:2.5 2:L41 3:12:30 12:7",), ("0",)], "line string"), path)
     got = sorted((r.label, r.features) for r in read_libsvm(spark, path, 12).collect())
     assert got == [(0.0, [0.0] * 12), (1.0, [2.5] + [0.0] * 10 + [7.0])]
+
+
+def test_depths_predict_every_example_once_and_repeatably(spark, sf001):
+    first, again = (sorted(map(tuple, jobs.forest_depth_choice(spark, sf001, (2, 5), num_trees=10).collect())) for _ in range(2))
+    assert first == again
+    n = jobs.labelled_events(spark, sf001).count()
+    assert [r[:2] for r in first] == [(2, n), (5, n)]
+    assert all(error == wrong / n for _, _, wrong, error, _ in first)
+    assert [r[4] for r in first] == ([True, False] if first[0][2] <= first[1][2] else [False, True])
+
+
+def test_presence_in_cells_of_one_kind(spark):
+    def slots(lat, lon, month):
+        return [lat, lon, "2012", month]
+
+    observed = spark.createDataFrame([(slots("-67.5", "-0.1", "7"), 1.0), (slots("-67.1", "-1", "7"), 0.0), (slots("90", "180", "12.0"), 1.0),
+                                      (slots("?", "1", "7"), 1.0), (slots("91", "1", "7"), 1.0), (slots("9", "1", "7.5"), 1.0)], "slots array<string>, label double")
+    scored = spark.createDataFrame([(slots("-68", "-0.9", "7"), 1.0), (slots("3.2", "4", "1"), 0.0), (slots("3.2", "4", "13"), 0.0)],
+                                   "slots array<string>, prediction double")
+    assert sorted(map(tuple, jobs.presence_by_cell(observed, scored).collect())) == [
+        (-68, -1, 7, 2, 0.5, 1, 1.0), (3, 4, 1, 0, None, 1, 0.0), (90, 180, 12, 1, 1.0, 0, None)]
+
+
+def test_presence_map_counts_all_placed_lists(spark, sf001):
+    got = jobs.presence_map_job(spark, sf001, num_trees=5).collect()
+    assert 0 < sum(r.n_observed for r in got) <= jobs.labelled_events(spark, sf001).count()
+    assert 0 < sum(r.n_scored for r in got) <= jobs.unlabelled_events(spark, sf001).count()

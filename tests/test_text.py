@@ -18,6 +18,7 @@ SQL_CASES = [
     ("top_words", jobs.top_words, jobs.TOP_WORDS_SQL),
     ("word_count_by_file", jobs.word_count_by_file, jobs.WORD_COUNT_BY_FILE_SQL),
     ("corpus_stats", jobs.corpus_stats, jobs.CORPUS_STATS_SQL),
+    ("file_keywords", jobs.file_keywords, jobs.FILE_KEYWORDS_SQL),
 ]
 
 
@@ -87,3 +88,11 @@ def test_read_lines_plain_and_bz2(spark):
         f.write("\n".join(lines) + "\n")
     got = sorted(r.value for r in read_lines(spark, folder).collect())
     assert got == sorted(lines * 2)
+
+
+def test_keywords_at_the_cut_and_of_a_single_file(spark):
+    rows = [("a", w, 2) for w in "zyxwvutsrqpo"] + [("a", "all", 99), ("b", "all", 1), ("b", "more", 3)]
+    counts = spark.createDataFrame(rows, "file string, word string, n long")
+    got = {(r.file, r.word) for r in ops.keywords(counts, "file").collect()}
+    assert got == {("a", w) for w in "opqrstuvwx"} | {("b", "more")}
+    assert ops.keywords(counts.where("file = 'a'"), "file").collect() == []
