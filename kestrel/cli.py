@@ -5,12 +5,14 @@
     python -m kestrel station-tmax INPUT OUTPUT
     python -m kestrel station-series INPUT OUTPUT [--missing-zero]
     python -m kestrel pagerank INPUT OUTPUT [--profile P] [--iterations N] [--strategy S] [--top K]
+    python -m kestrel store-graph INPUT GRAPH
+    python -m kestrel rank-graph GRAPH OUTPUT [--iterations N] [--strategy S] [--top K]
     python -m kestrel classify {training,prediction} INPUT MODEL OUTPUT [--single-file]
 
 INPUT is a file, folder or glob on any Hadoop file system; text inputs may be
 bz2- or gzip-compressed. OUTPUT receives text part files in the job's report
-layout. Run it with
-``spark-submit`` or plain ``python``; the session's ``spark.checkpoint.dir``
+layout. GRAPH is a folder that keeps a parsed dump for any number of rankings.
+Run it with ``spark-submit`` or plain ``python``; the session's ``spark.checkpoint.dir``
 must name shared storage on a cluster.
 """
 
@@ -25,12 +27,13 @@ from pyspark.sql import functions as F
 from kestrel.operators import readings as rd
 from kestrel.operators import text as tx
 from kestrel.plans import classify as cj
-from kestrel.plans.graph import rank_page_records
+from kestrel.plans.graph import rank_page_records, rank_stored_graph, store_pages
 from kestrel.session import build_session
 from kestrel.sources.observations import read_observation_slots
 from kestrel.sources.pages import read_page_dump
 from kestrel.sources.readings import read_readings_csv, type_readings
 from kestrel.sources.reports import write_report
+from kestrel.sources.tables import read_table
 from kestrel.sources.text import read_lines
 
 # Report layout of each ranking profile's top-k lines.
@@ -72,6 +75,18 @@ def pagerank(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return top
 
 
+def store_graph(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    store_pages(read_page_dump(spark, args.input), args.graph)
+    return read_table(spark, args.graph, "vertices")
+
+
+def rank_graph(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    ranks = rank_stored_graph(spark, args.graph, args.iterations, args.strategy)
+    top = tx.top_k(ranks.join(read_table(spark, args.graph, "vertices"), "id").select("name", "rank"), "rank", args.top, ("name",))
+    write_report(top, args.output, "key_value", "name", "rank", order_by=[F.col("rank").desc(), F.col("name").asc()])
+    return top
+
+
 def classify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     obs = read_observation_slots(spark, args.input)
     if args.mode == "training":
@@ -93,14 +108,20 @@ def parser() -> argparse.ArgumentParser:
         for flag in extra:
             s.add_argument(flag, action="store_true")
         s.set_defaults(run=fn)
-    s = sub.add_parser("pagerank")
+    s = sub.add_parser("store-graph")
     s.add_argument("input")
-    s.add_argument("output")
-    s.add_argument("--profile", choices=sorted(PAGERANK_LAYOUTS), default="standard")
-    s.add_argument("--iterations", type=int, default=10)
-    s.add_argument("--strategy", choices=("row", "column"), default="column")
-    s.add_argument("--top", type=int, default=100)
-    s.set_defaults(run=pagerank)
+    s.add_argument("graph")
+    s.set_defaults(run=store_graph)
+    for name, source, fn in [("pagerank", "input", pagerank), ("rank-graph", "graph", rank_graph)]:
+        s = sub.add_parser(name)
+        s.add_argument(source)
+        s.add_argument("output")
+        if name == "pagerank":
+            s.add_argument("--profile", choices=sorted(PAGERANK_LAYOUTS), default="standard")
+        s.add_argument("--iterations", type=int, default=10)
+        s.add_argument("--strategy", choices=("row", "column"), default="column")
+        s.add_argument("--top", type=int, default=100)
+        s.set_defaults(run=fn)
     s = sub.add_parser("classify")
     s.add_argument("mode")
     s.add_argument("input")

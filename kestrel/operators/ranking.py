@@ -173,7 +173,8 @@ def rank_loop(nodes: DataFrame, matrix: DataFrame, rec: Recurrence, iterations:
               strategy: str = "column", state: RankState | None = None,
               tolerance: float | None = None,
               on_step: Callable[[int, DataFrame], None] | None = None,
-              trace: list[tuple[int, float, float]] | None = None) -> tuple[DataFrame, int]:
+              trace: list[tuple[int, float, float]] | None = None,
+              laid_out: bool = False) -> tuple[DataFrame, int]:
     """Run the recurrence; returns (ranks, completed steps).
 
     With ``state`` the loop resumes from the last step stored for the same graph
@@ -181,13 +182,16 @@ def rank_loop(nodes: DataFrame, matrix: DataFrame, rec: Recurrence, iterations:
     completed step. With ``tolerance`` it stops early once the L1 change of a
     step falls below it (``iterations`` is then the step limit). A ``trace``
     list receives (step, L1 change, total rank) after every step: two scalars
-    from one aggregate over the old and new vectors.
+    from one aggregate over the old and new vectors. A matrix that is a bucketed
+    table already (``laid_out``) is used as it is, any other is stored as one first.
     """
     spark = nodes.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    matrix_dir = f"{state.path}/matrix" if state else new_run_dir(spark, "rank-matrix")
-    table = write_bucketed_table(matrix, matrix_dir, "src", buckets)
-    matrix = spark.table(table)
+    table = None
+    if not laid_out:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        matrix_dir = f"{state.path}/matrix" if state else new_run_dir(spark, "rank-matrix")
+        table = write_bucketed_table(matrix, matrix_dir, "src", buckets)
+        matrix = spark.table(table)
     if state:
         state = state.of_run(_fingerprint(nodes, matrix, rec))
     step = min(state.last_step(), iterations) if state else 0
@@ -212,7 +216,8 @@ def rank_loop(nodes: DataFrame, matrix: DataFrame, rec: Recurrence, iterations:
                 break
         else:
             ranks = new
-    spark.sql(f"DROP TABLE {table}")
+    if table:
+        spark.sql(f"DROP TABLE {table}")
     return ranks, step
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from kestrel.session import cut_lineage, new_run_dir
 from kestrel.sources.pages import split_pages
 from kestrel.sources.reports import write_report
 from kestrel.sources.graph_store import GRAPH_TABLES, write_graph
-from kestrel.sources.tables import read_table, write_table
+from kestrel.sources.tables import open_bucketed_table, read_table, write_bucketed_table, write_table
 
 PROFILES = ("standard", "matrix", "adjacency", "open")
 
@@ -450,7 +451,7 @@ def pagerank_matrix_job(spark: SparkSession, data_dir: str, strategy: str = "row
 
     Stores adjacency, page ids, dangling ids and the matrix, and the ranks
     after every completed step; re-running with the same ``output_dir``
-    resumes from the last completed step. ``strategy`` ('row' or 'column')
+    resumes from the last completed step, without parsing an unchanged dump again. ``strategy`` ('row' or 'column')
     only changes how the product is distributed.
     """
     if strategy not in ("row", "column"):
@@ -460,15 +461,41 @@ def pagerank_matrix_job(spark: SparkSession, data_dir: str, strategy: str = "row
     return top_of_stored_graph(spark, out, strategy, k, iterations)
 
 
+_SOURCE = "file string, bytes long, modified timestamp, buckets int"
+
+
 def store_graph(spark: SparkSession, data_dir: str, out: str) -> None:
-    """Parse the dump once and store its adjacency, page ids, dangling ids and matrix in ``out``."""
-    graph = PageGraph(build_adjacency_table(spark, data_dir, out))
-    write_graph({
-        "vertices": graph.vertices.select("name", "id"),
-        "dangling": g.dangling_nodes(graph.pages_ids),
-        "matrix": graph.matrix("real").select(F.col("dst").alias("row"), F.col("src").alias("col"),
-                                              "weight"),
-    }, out)
+    """Store the dump's adjacency, page ids, dangling ids and matrix in ``out``.
+
+    A graph stored there from the same files is left as it is, and the dump isn't parsed. Files count
+    as the same by path, size and time of change, which no row has to be read for.
+    """
+    dump = load(spark, data_dir, "page_dump")
+    files = sorted(map(tuple, dump.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().collect()))
+    try:
+        stored = sorted(tuple(r)[:3] for r in read_table(spark, out, "source").collect())
+    except AnalysisException:
+        stored = []
+    if not files or files != stored:
+        store_pages(split_pages(dump), out, files)
+
+
+def store_pages(pages: DataFrame, out: str, files: list[tuple] = ()) -> None:
+    """Parse (line_id, name, html) page records and store their graph in ``out``.
+
+    The matrix is laid out by source page, as ranking needs it. The table ``source`` says how, and
+    names the ``files`` the pages came from. It is written last and emptied first, so that tables of an
+    interrupted run are never taken for complete.
+    """
+    spark = pages.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_table(spark.createDataFrame([], _SOURCE), out, "source")
+    write_table(lk.build_adjacency(lk.extract_links(lk.filter_pages(pages))), out, "adjacency")
+    graph = PageGraph(read_table(spark, out, "adjacency"))
+    write_graph({"vertices": graph.vertices.select("name", "id"), "dangling": g.dangling_nodes(graph.pages_ids)}, out)
+    matrix = graph.matrix("real").select(F.col("dst").alias("row"), F.col("src").alias("col"), "weight")
+    spark.sql(f"DROP TABLE {write_bucketed_table(matrix, f'{out}/matrix', 'col', buckets)}")  # the files stay
+    write_table(spark.createDataFrame([(*f, buckets) for f in files or [(None, None, None)]], _SOURCE), out, "source")
 
 
 def top_of_stored_graph(spark: SparkSession, out: str, strategy: str = "column", k: int = 100,
@@ -493,13 +520,17 @@ def rank_stored_graph(spark: SparkSession, folder: str, iterations: int = 10,
     dangling = read_table(spark, folder, "dangling").select("id", F.lit(True).alias("is_dangling"))
     nodes = vertices.join(dangling, "id", "left").select(
         "id", F.col("is_dangling").isNotNull().alias("dangling"))
-    matrix = read_table(spark, folder, "matrix").select(
-        F.col("col").alias("src"), F.col("row").alias("dst"), "weight")
     n = vertices.count()
     if n == 0:
         return spark.createDataFrame([], "id long, rank double, dangling boolean")
+    source = read_table(spark, folder, "source").first()
+    if source is None:
+        raise ValueError(f"the graph in {folder} is incomplete: store it again")
+    table = open_bucketed_table(spark, f"{folder}/matrix", "col", source.buckets)
+    matrix = spark.table(table).select(F.col("col").alias("src"), F.col("row").alias("dst"), "weight")
     state = rk.RankState(spark, f"{folder}/state")
-    ranks, _ = rk.rank_loop(nodes, matrix, rk.conserving(n, damping), iterations, strategy, state)
+    ranks, _ = rk.rank_loop(nodes, matrix, rk.conserving(n, damping), iterations, strategy, state, laid_out=True)
+    spark.sql(f"DROP TABLE {table}")
     return ranks
 
 

@@ -68,3 +68,12 @@ def write_bucketed_table(df: DataFrame, path: str, key: str, num_buckets: int) -
     (df.repartition(num_buckets, key).write.mode("overwrite").bucketBy(num_buckets, key).sortBy(key)
      .option("path", path).saveAsTable(name))
     return name
+
+
+def open_bucketed_table(spark: SparkSession, path: str, key: str, num_buckets: int) -> str:
+    """Register files that ``write_bucketed_table`` left at ``path`` again; return the catalog name."""
+    name = f"kestrel_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) SORTED BY (`{key}`) "
+              f"INTO {num_buckets} BUCKETS LOCATION '{path}'")
+    return name

@@ -69,6 +69,17 @@ def test_pagerank_on_bz2_dump(spark, sf001):
     assert len(lines) == 20 and lines[0].split("\t")[0] == expected[0].name
 
 
+def test_rank_a_stored_graph(spark, sf001, tmp_path):
+    (tmp_path / "dump").mkdir()
+    (tmp_path / "dump" / "pages.txt").write_text("\n".join(_column(sf001, "page_dump", "line")) + "\n", encoding="utf-8", newline="\n")
+    folder, stored, out = (str(tmp_path / x) for x in ("dump", "graph", "ranks"))
+    main(["store-graph", folder, stored], spark)
+    top = main(["rank-graph", stored, out, "--top", "20"], spark).collect()
+    expected = {r.name: r.rank for r in graph.pagerank_matrix_job(spark, sf001, k=20).collect()}
+    assert {r.name: r.rank for r in top} == pytest.approx(expected, rel=1e-9)
+    assert len(_report(spark, out)) == 20
+
+
 def test_classify_training_and_prediction(spark, sf001):
     folder = tempfile.mkdtemp(prefix="cli-checklists-")
     for table in ("checklists", "checklists_unscored"):

@@ -379,14 +379,17 @@ def test_undeclared_entities_make_a_page_ill_formed_under_any_doctype(doctype):
     assert scan_markup(page % ("&amp;", "&amp;")) == (["./A&B.html"], True)
 
 
-def test_matrix_job_resumes_in_its_output_folder(spark, sf001):
+def test_matrix_job_resumes_in_its_output_folder(spark, sf001, monkeypatch):
     from kestrel.session import new_run_dir
     out = new_run_dir(spark, "matrix-resume")
     jobs.pagerank_matrix_job(spark, sf001, "column", iterations=4, output_dir=out).collect()
+    parse, parsed = lk.extract_links, []
+    monkeypatch.setattr(lk, "extract_links", lambda *args, **kwargs: parsed.append(1) or parse(*args, **kwargs))
     resumed = {r.name: r.rank for r in
                jobs.pagerank_matrix_job(spark, sf001, "column", iterations=10, output_dir=out).collect()}
+    assert not parsed and not os.path.exists(f"{out}/state/matrix")
     fresh = {r.name: r.rank for r in jobs.pagerank_matrix_job(spark, sf001, "column").collect()}
-    assert resumed.keys() == fresh.keys()
+    assert parsed and resumed.keys() == fresh.keys()
     for k in fresh:
         assert resumed[k] == pytest.approx(fresh[k], rel=1e-12)
     run, = (x for x in os.listdir(f"{out}/state") if x.startswith("run="))
