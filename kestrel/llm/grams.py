@@ -46,12 +46,14 @@ def sums(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def sample_by_class(rows: DataFrame, key: Column, label: str, per_class: int) -> DataFrame:
-    """About ``per_class`` rows of each label, the same rows on every run.
+    """About ``per_class`` rows of each label with distinct keys, the same on every run.
 
-    Rows are taken by a hash of ``key`` at a rate set from each label's row
-    count, so the sample is bounded whatever the size or skew of the table.
+    Rows are taken by a hash of ``key`` at a rate set from each label's number of
+    distinct keys, and one for each key. So the sample is bounded whatever the size or
+    skew of the table, and rows repeated many times neither fill nor empty it.
     """
-    counts = rows.groupBy(label).agg(F.count("*").alias("rows_of_label"))
-    share = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    return (rows.join(F.broadcast(counts), label)
-            .where(share < F.lit(per_class) / F.col("rows_of_label")).drop("rows_of_label"))
+    rows = rows.withColumn("_hash", F.xxhash64(key, F.lit("sample")))
+    counts = rows.select(label, "_hash").distinct().groupBy(label).agg(F.count("*").alias("_keys"))
+    share = F.pmod("_hash", F.lit(1_000_000)) / 1_000_000
+    return (rows.join(F.broadcast(counts), label).where(share < F.lit(per_class) / F.col("_keys"))
+            .dropDuplicates([label, "_hash"]).drop("_hash", "_keys"))

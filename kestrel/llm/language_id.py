@@ -120,6 +120,8 @@ def _winner(model: LanguageModel, names: list[str], margin: np.ndarray) -> tuple
 
 def predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Predicted language and a confidence from 0 to 1 for every text."""
+    if not model.families:
+        return np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
     margin = margins(model, texts)
     names = sorted(set(model.families.values()))
     family, sure = _winner(model, ["family " + n for n in names], margin)
@@ -134,7 +136,10 @@ def predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                        per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from rows with a text and a language; at most about ``per_language`` of each language."""
+    """Learn from rows with a text and a language; at most about ``per_language`` of each language.
+
+    Equal texts of a language count once. Without such rows the model knows no language.
+    """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "lang is not null and text is not null")
 
@@ -147,7 +152,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     sample = (sample_by_class(rows, F.col("text"), "lang", per_language).select("lang", "text")
               .mapInArrow(run, "lang string, x binary").toArrow())
     if not sample.num_rows:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel({}, [], np.zeros((len(SIZES) << BITS, 0)), np.zeros(0))
     order = np.lexsort((sample["x"].to_numpy(), sample["lang"].to_numpy()))  # the same model for any row order
     sample = sample.take(pa.array(order))
     x = np.frombuffer(b"".join(sample["x"].to_pylist()), np.float32).reshape(sample.num_rows, -1)
@@ -157,10 +162,14 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add lang_pred and score (0 to 1) to every row, from its whole text alone.
 
-    ``und`` with score 0 stands for a null text and one without any letter. Existing columns of
+    ``und`` with score 0 stands for a null text, one without any letter, and all texts if the model
+    knows no language. Existing columns of
     these two names are replaced; all others are kept.
     """
     docs = docs.drop("lang_pred", "score")
+    flag = "has_letters"
+    while flag in map(str.lower, docs.columns):
+        flag += "_"
     letters = F.coalesce(F.regexp_like(F.col(text_col), F.lit(r"\p{L}")), F.lit(False))
     known = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -168,11 +177,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
         for batch in batches:
             for part in blocks(batch, text_col):
                 lang, score = predict(known.value, part.column(text_col))
-                none = ~part.column("has_letters").to_numpy(zero_copy_only=False)
+                none = ~part.column(flag).to_numpy(zero_copy_only=False)
                 lang[none], score[none] = UNKNOWN, 0.0
-                names = [n for n in part.schema.names if n != "has_letters"]
+                names = [n for n in part.schema.names if n != flag]
                 yield pa.record_batch([*(part.column(n) for n in names), pa.array(lang, pa.string()), pa.array(score)],
                                       names=[*names, "lang_pred", "score"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.withColumn("has_letters", letters).mapInArrow(run, f"{fields}, lang_pred string, score double")
+    return docs.withColumn(flag, letters).mapInArrow(run, f"{fields}, lang_pred string, score double")

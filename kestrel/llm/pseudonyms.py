@@ -9,6 +9,7 @@ pseudonyms in every document, so links between documents stay.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from hashlib import blake2b
@@ -201,8 +202,9 @@ def pseudonymise_text(text: str, key: bytes) -> tuple[str, int]:
     found: list[tuple[int, int, str]] = []
     for name, pattern, rule in RULES:
         own = blake2b(name.encode(), key=key, digest_size=32).digest()
-        taken = tuple(found)
-        found += _values(text, pattern, lambda m: rule(m, own) if all(m.end() <= a or m.start() >= b for a, b, _ in taken) else None)
+        found.sort()
+        starts, ends = [a for a, _, _ in found], [0, *(b for _, b, _ in found)]  # found values don't overlap
+        found += _values(text, pattern, lambda m: rule(m, own) if ends[bisect_left(starts, m.end())] <= m.start() else None)
     parts, at = [], 0
     for a, b, new in sorted(found):
         parts += [text[at:a], new]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,8 +94,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonym_key() -> bytes:
-    """The key in PSEUDONYM_KEY; without it a public one, whose pseudonyms anybody can undo."""
-    return os.environ.get("PSEUDONYM_KEY", "set PSEUDONYM_KEY to a secret").encode()[:64]
+    """The key in PSEUDONYM_KEY; without it a new random one, which links values within one run only."""
+    return os.environ.get("PSEUDONYM_KEY", "").encode()[:64] or secrets.token_bytes(32)
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Toxicity scores from subword-bag embeddings and a linear softmax, trained jointly.
 
-A word is the bag of its hashed character n-grams and of itself as a whole; its
+A word is the bag of its hashed character n-grams; its
 embedding is their average. Misspelt and unseen words thus share most of their
 vectors with the words they resemble. A linear softmax on top tells toxic from
 clean. A document is as toxic as its most toxic word: labels are known for
@@ -146,12 +146,15 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 240, rate: float = 0.
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
                  per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Learn from rows with a text and a label 0 or 1; at most about ``per_class`` of each label."""
+    """Learn from rows with a text and a label 0 or 1; at most about ``per_class`` of each label.
+
+    Equal texts of a label count once. A model learnt from no rows finds nothing toxic.
+    """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
     rows = rows.where("text is not null and label in (0, 1)")
     sample = sample_by_class(rows, F.col("text"), "label", per_class).orderBy("label", F.xxhash64("text"), "text").toArrow()
     if not sample.num_rows:
-        raise ValueError("no labelled text to learn toxicity from")
+        return ToxicityModel(np.zeros((1 << BITS, 1)), np.zeros((1, 2)), -30.0)
     return train(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(float))
 
 
