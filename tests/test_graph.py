@@ -440,3 +440,27 @@ def test_many_comments_before_the_first_element(before, doctype):
     assert scan_markup(f'{before}{doctype}<r><div id="bodyContent"><a href="x"/></div></r>') == ((["x"], True) if closed else (None, False))
     assert scan_markup(f'{before}{doctype}<r title="&nbsp;"/>') == (None, False)
     assert time.perf_counter() - began < 1
+
+
+def test_jobs_over_a_small_dump(spark):
+    from kestrel.session import new_run_dir
+    dump = _dump(spark, new_run_dir(spark, "dump"), *(_page(name, *links) for name, links in GRAPH.items()), _page("A", "B"),
+                 "Bad:<html><br></html>")
+
+    def rows(job):
+        return sorted(map(tuple, job(spark, dump).collect()))
+
+    assert rows(jobs.duplicate_page_names) == [("A", 2)]
+    assert [name for _, name, _ in rows(jobs.malformed_pages)] == ["Bad"]
+    assert rows(jobs.pages_without_inlinks) == [(4, "E"), (5, "F")]
+    assert rows(jobs.dangling_mass) == [(pytest.approx(1 / 6),)]
+    assert dict(rows(jobs.write_graph_tables)) == {"adjacency": 6, "vertices": 6, "dangling": 1, "matrix": 6, "ranks": 6}
+    assert dict(rows(jobs.stored_graph_ranks)) == pytest.approx(EXPECTED["matrix", 10], abs=1e-6)
+    steps, before = 0, dict.fromkeys(GRAPH, 1 / 6)
+    while True:
+        steps += 1
+        after = _brute_force_standard(GRAPH, steps)
+        if sum(abs(after[p] - before[p]) for p in GRAPH) < 0.01:
+            break
+        before = after
+    assert {r.n_steps for r in jobs.pagerank_to_tolerance(spark, dump, tolerance=0.01).collect()} == {steps}

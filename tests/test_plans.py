@@ -8,7 +8,7 @@ import pytest
 from kestrel.operators import ranking as rk
 from kestrel.plans import classify, graph, readings, text
 from kestrel.session import cut_lineage, new_run_dir
-from kestrel.sources.tables import write_bucketed_table
+from kestrel.sources.tables import open_bucketed_table, write_bucketed_table
 from tests.helpers import assert_same_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -60,6 +60,21 @@ def test_rank_step_does_not_shuffle_the_matrix(spark, sf001):
     assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) <= 8
 
 
+def test_a_stored_matrix_is_not_shuffled_either(spark, sf001):
+    folder = new_run_dir(spark, "plan-graph")
+    graph.store_graph(spark, sf001, folder)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        matrix = spark.table(open_bucketed_table(spark, f"{folder}/matrix", "col", 8)).selectExpr("col as src", "row as dst", "weight")
+        ranks = cut_lineage(spark.range(10).selectExpr("id", "0.1D as rank"))
+        plan = _plan(rk.matvec(matrix, ranks)).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scan = next(i for i, line in enumerate(plan) if "Bucketed: true" in line)
+    join = next(i for i, line in enumerate(plan) if "ShuffledHashJoin" in line)
+    assert join < scan and not any("Exchange" in line or "Sort" in line for line in plan[join:scan])
+
+
 @pytest.mark.parametrize("job", [
     readings.station_means_job, readings.station_series_job, text.word_count_job,
     graph.page_ids, graph.pagerank_standard_ranks, graph.transition_matrix,
