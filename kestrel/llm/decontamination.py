@@ -6,18 +6,23 @@ Overlapping windows of every document are projected into it and compared with
 the passages by cosine. What comes close is checked word by word: the longest
 common subsequence has to cover most of the passage, and the passage's rarest
 words, which carry its answer, have to occur too.
+
+A large benchmark is searched in blocks of bounded size, each with an index of
+its own, so the memory that a search takes does not grow with the benchmark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.stages import stored
 from kestrel.llm.words import blocks, split_words
 
 #: Dimensions of the latent space, and extra ones for the randomised range finder.
@@ -25,6 +30,8 @@ DIMENSIONS, EXTRA = 128, 16
 #: Least cosine in the latent space, share of the passage in common order, and share of its rarest words.
 LEAST_COSINE, LEAST_ORDER, LEAST_ANSWER = 0.6, 0.6, 0.6
 _WINDOWS_AT_ONCE = 1_000
+#: Characters of benchmark passages that are indexed at a time, on average.
+BLOCK_LENGTH = 4_000_000
 
 
 @dataclass
@@ -107,10 +114,7 @@ def latent_basis(passages: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, r
 
 
 def build_index(docs: DataFrame, passages: DataFrame) -> LatentIndex | None:
-    """The latent index of ``passages`` (id, text); None if they hold no word.
-
-    A benchmark is a small table by nature: its texts are held by the driver and every worker.
-    """
+    """The latent index of a block of ``passages`` (id, text); None if they hold no word."""
     rows = passages.where("text is not null").orderBy("id").toArrow()
     words = split_words(rows["text"].combine_chunks() if rows.num_rows else pa.array([], pa.string()))
     vocabulary = np.unique(words.hashes)
@@ -174,20 +178,38 @@ def _close(index: LatentIndex, at: np.ndarray, first: np.ndarray) -> Iterator[tu
                 yield int(doc[cut + w]), int(items[k]), int(start[cut + w]), float(cosine[w, k])
 
 
+def passage_blocks(passages: DataFrame, length: int) -> list[DataFrame]:
+    """``passages`` (id, text) dealt at random into parts of about ``length`` characters each."""
+    total = passages.agg(F.sum(F.length("text"))).first()[0] or 0
+    count = max(-(-total // length), 1)
+    if count == 1:
+        return [passages]
+    row = F.monotonically_increasing_id()  # repeated passages are dealt out too
+    dealt = stored(passages.withColumn("block", F.pmod(F.xxhash64(row), F.lit(count))), "passages")
+    return [dealt.where(F.col("block") == k).drop("block") for k in range(count)]
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                            item_col: str = "item_id", passage_col: str = "text") -> DataFrame:
+                            item_col: str = "item_id", passage_col: str = "text", block_length: int = BLOCK_LENGTH) -> DataFrame:
     """Which documents hold which benchmark passages: a row per document and passage found.
 
     ``id_col``, ``item_col``, first_word (where its best window starts, from 0), cosine, in_order
     and answer (shares of the passage's words found in order, and of its rarest words found at all).
     Every whole text is searched. Null and blank texts hold nothing, null and blank passages are
     found nowhere; without passages or documents the result is empty. Repeated rows and ids are each
-    searched; other columns are ignored.
+    searched; other columns are ignored. Passages of more than ``block_length`` characters in all
+    are searched in several passes over the documents.
     """
-    kind, item_kind = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    index = build_index(docs, benchmark.select(F.col(item_col).alias("id"), F.col(passage_col).cast("string").alias("text")))
-    sent = docs.sparkSession.sparkContext.broadcast(index)
+    passages = benchmark.select(F.col(item_col).alias("id"), F.col(passage_col).cast("string").alias("text"))
+    found = [_search(docs, block) for block in passage_blocks(passages, block_length)]
+    return reduce(DataFrame.unionAll, found).withColumnsRenamed({"id": id_col, "item": item_col})
+
+
+def _search(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    """(id, item, first_word, cosine, in_order, answer) of one block of passages found in documents."""
+    kind, item_kind = docs.schema["id"].dataType.simpleString(), passages.schema["id"].dataType.simpleString()
+    sent = docs.sparkSession.sparkContext.broadcast(build_index(docs, passages))
     names = ["row", "item", "first_word", "cosine", "in_order", "answer"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,5 +234,4 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
                     columns = dict(zip(names, map(pa.array, zip(*rows))))
                     yield pa.record_batch([part.column("id").take(columns.pop("row")), *columns.values()], names=["id", *names[1:]])
 
-    return (docs.mapInArrow(run, f"id {kind}, item {item_kind}, first_word long, cosine double, in_order double, answer double")
-            .withColumnsRenamed({"id": id_col, "item": item_col}))
+    return docs.mapInArrow(run, f"id {kind}, item {item_kind}, first_word long, cosine double, in_order double, answer double")

@@ -28,6 +28,8 @@ from kestrel.llm.stages import groups, in_groups, roots_of, stored, tiled
 from kestrel.llm.words import blocks, mix, shingle_sets, split_words
 
 BANDS, ROWS = 36, 6
+#: A shingle set that at least this share of all documents have is common: there can be 1,000 at most.
+COMMON_SET = 1e-3
 _random = np.random.default_rng(4_711)
 _FACTOR = _random.integers(0, 1 << 32, (BANDS * ROWS, 1), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _SHIFT = _random.integers(0, 1 << 32, (BANDS * ROWS, 1), dtype=np.uint64).astype(np.uint32)
@@ -149,6 +151,23 @@ def _links_in_tiles(percent: int):
     return run
 
 
+def _exact_copies(sketches: DataFrame) -> DataFrame:
+    """(id, n_shingles, class) of all rows; class is the smallest id with the same shingle set.
+
+    Sets that many rows share are too few to need a shuffle: they go to every task, and only the
+    other rows meet their class by key.
+    """
+    same = ["set_low", "set_high", "n_shingles"]
+    rows = sketches.select("id", *same)
+    sets = rows.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("class"), F.count("*").alias("copies"))
+    common = stored(sets.where(F.col("copies") >= max(COMMON_SET * rows.count(), 2)).drop("copies"), "common-sets")
+    marked = rows.join(F.broadcast(common), same, "left")
+    rare = marked.where("class is null").drop("class")
+    first = rare.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("class"))
+    return (marked.where("class is not null").select("id", "n_shingles", "class")
+            .unionAll(rare.join(first, same, "left").select("id", "n_shingles", F.coalesce("class", "id").alias("class"))))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near-duplicate documents.
@@ -166,10 +185,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = stored(docs.mapInArrow(_sketches(width), "id long, n_shingles long, set_low long, set_high long, "
                                       "bands array<long>, sketch binary"), "sketches")
-    same = ["set_low", "set_high", "n_shingles"]
-    classes = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("class"))
-    copies = stored(sketches.select("id", *same).join(classes, same, "left")
-                    .select("id", "n_shingles", F.coalesce("class", "id").alias("class")), "copies")
+    copies = stored(_exact_copies(sketches), "copies")
     firsts = copies.where("id = class and n_shingles > 0").select("id").distinct()
 
     bands = (sketches.join(firsts, "id", "left_semi")

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.session import new_run_dir
 
 #: Members of one bucket that a single comparison task holds from each side.
 TILE_ROWS = 512
+#: For each open ``temporary_tables`` block, the paths written within it.
+_temporary: list[list[str]] = []
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -21,10 +24,27 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Cuts the lineage: a lost executor costs a reread, not a recomputation.
     """
     path = new_run_dir(df.sparkSession, label)
+    for paths in _temporary[-1:]:
+        paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Delete the tables that ``stored`` writes within the block when it ends, also by an error.
+
+    Gives the list of their paths, the latest last; a path taken off it stays. What reads these
+    tables has to be written before the block ends. Keeps no clear text behind.
+    """
+    _temporary.append([])
+    try:
+        yield _temporary[-1]
+    finally:
+        for path in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, _temporary.pop()):
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def tiled(members: DataFrame, size: str, key: str) -> DataFrame:
     """Deal each bucket's members into tiles that together cover every pair of them once.
 

@@ -60,7 +60,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("common", [0.0, 0.9])  # sets that are shared count as common, or none does
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, common):
+    monkeypatch.setattr(near_duplicates_, "COMMON_SET", common)
     rnd = random.Random(5)
     texts = list(ODD)
     for _ in range(12):  # families whose members drift apart, so that links form chains
@@ -144,6 +146,8 @@ def test_benchmark_passages_also_reworded(spark):
     docs[3] += " " + " ".join(reworded) + " " + _text(rnd, 100)
     bench = spark.createDataFrame([*enumerate(items), (98, None), (99, " ")], "item_id long, text string")
     got = find_benchmark_passages(_frame(spark, docs), bench).collect()
+    in_blocks = find_benchmark_passages(_frame(spark, docs), bench, block_length=1_000).collect()
+    assert {(r.doc_id, r.item_id) for r in in_blocks} == {(r.doc_id, r.item_id) for r in got}
     assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 0), (2, 5), (3, 3)]
     assert find_benchmark_passages(_frame(spark, docs), bench.where("item_id > 90")).collect() == []
     assert common_subsequence(np.array([1, 2, 3, 2]), np.array([2, 3, 9, 1, 2])) == 3
