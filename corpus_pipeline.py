@@ -2,7 +2,8 @@
 
 STAGES lists the steps in order. Each takes all rows that the one before kept,
 and its result is written before the next one reads it, so a lost executor
-never costs more than the stage at hand.
+never costs more than the stage at hand. Once a stage is done, everything
+written for it is deleted, so that no personal data is left behind.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from kestrel.llm.near_duplicates import near_duplicates
 from kestrel.llm.packing import pack_pieces, token_pieces
 from kestrel.llm.pseudonyms import pseudonymise
 from kestrel.llm.queries import byte_tokenizer, pseudonym_key
-from kestrel.llm.stages import stored
+from kestrel.llm.stages import stored, temporary_tables
 from kestrel.plans.dataset import load
 
 
@@ -72,7 +73,10 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a dataset folder; the last stage's result."""
-    docs = load(spark, data_dir, "documents")
+    docs, before = load(spark, data_dir, "documents"), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        with temporary_tables(spark) as tables:
+            tables += before
+            docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+            before = [tables.pop()]
     return docs
