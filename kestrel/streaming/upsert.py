@@ -4,7 +4,7 @@ The store keeps numbered versions: ``summary/version=V`` (station, element,
 total, n), ``files/version=V`` (the source files merged so far) and an
 append-only ``versions`` list of committed versions. A merge reads the
 latest committed version, drops rows of files already merged (so merging a
-file twice changes nothing), adds the new files' sums and counts key by key,
+file twice changes nothing; files without usable readings are not listed), adds the new files' sums and counts key by key,
 writes the next version and only then commits it. A crash before the commit
 leaves the previous version current. Sums and counts add, so the final state
 does not depend on the order of the batches.
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.readings import partial_means
+from kestrel.sources.tables import rewritten
 
 SUMMARY_SCHEMA = "station string, element string, total double, n long"
 FILES_SCHEMA = "source_file string"
@@ -52,11 +53,11 @@ class PartialsStore:
         """Upsert the typed ``readings`` of not-yet-merged files; returns the new version."""
         current = self.version()
         done = self._read("files", current, FILES_SCHEMA)
-        fresh = readings.join(done, "source_file", "left_anti")
-        new_files = fresh.select("source_file").distinct()
-        added = partial_means(fresh).select("station", "element", "total", "n")
+        fresh = readings.join(done, readings["source_file"].eqNullSafe(done["source_file"]), "left_anti")
+        added = rewritten(partial_means(fresh, ("source_file", "station")), "new-partials")  # the readings are read once
+        new_files = added.select("source_file").distinct()
         summary = (
-            self._read("summary", current, SUMMARY_SCHEMA).unionByName(added)
+            self._read("summary", current, SUMMARY_SCHEMA).unionByName(added.drop("source_file"))
             .groupBy("station", "element")
             .agg(F.sum("total").alias("total"), F.sum("n").cast("long").alias("n"))
         )
