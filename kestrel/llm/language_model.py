@@ -42,6 +42,8 @@ FREQUENT = 2e-6
 FREQUENT_PAIR = 5e-7
 #: Taken from every pair's count in favour of pairs not counted.
 _DISCOUNT = 0.75
+#: Added to the number of different ids that each id follows, so that none is impossible.
+_UNSEEN = 0.05
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among word hashes
 _PENDING = 1_000_000
 #: Few enough for their logits to stay in a core's cache.
@@ -133,7 +135,8 @@ class PairCounts:
     """How likely each subword id is after another one, from counts of ids and of all pairs.
 
     Frequent pairs are held here; for the others their counts must be given. ``prior`` holds the
-    probability of each class of ids after each id.
+    probability of each class of ids after each id. What pairs leave over goes to ids by how many
+    different ids they follow: one that is frequent after a single other id is unlikely elsewhere.
     """
 
     def __init__(self, ids: np.ndarray) -> None:
@@ -141,14 +144,15 @@ class PairCounts:
         rank[np.argsort(-ids, kind="stable")] = np.arange(len(ids))
         shared = np.log2((rank - OWN_CLASSES).clip(0) + 1) * SHARED_CLASSES / np.log2(len(ids))
         self.class_of = np.where(rank < OWN_CLASSES, rank, OWN_CLASSES + np.minimum(shared.astype(np.int64), SHARED_CLASSES - 1))
-        self.share = (ids + 0.5) / (ids + 0.5).sum()
         self.total = ids + 1.0
 
     def add_pairs(self, counted: Iterable[tuple[np.ndarray, np.ndarray]], pairs: np.ndarray, counts: np.ndarray) -> None:
         """Take over the sums that ``_class_sums`` made of all pairs, and the frequent pairs with their counts."""
-        self.prior = np.zeros((len(self.total), CLASSES + 1), np.float32)
+        self.prior = np.zeros((len(self.total), CLASSES + 2), np.float32)
         for key, n in counted:
             self.prior[_split(key)] = n
+        varied = self.prior[:, CLASSES + 1].astype(np.float64) + _UNSEEN
+        self.share = varied / varied.sum()
         self.rest = (_DISCOUNT * self.prior[:, CLASSES] + 1) / self.total
         self.prior = self.prior[:, :CLASSES] / (4 * self.total[:, None]).astype(np.float32)
         self.prior += self.rest[:, None].astype(np.float32) * np.bincount(self.class_of, self.share, CLASSES).astype(np.float32)
@@ -165,13 +169,17 @@ class PairCounts:
 
 
 def _class_sums(class_of, bins: int):
-    """Of all pairs, for each first id: discounted counts by class of the second, in quarters to stay whole, and how many pairs."""
+    """Of all pairs, for each first id: discounted counts by class of the second, in quarters to stay whole, and how many pairs.
+
+    And for each id, how many pairs it is the second of.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
                 (before, after), n = _split(np.frombuffer(keys, np.uint64)), np.frombuffer(counts, np.int64)
-                sums = _summed([_pair(before, class_of.value[after]), _pair(before, np.full(len(n), CLASSES))],
-                               [(4 * (n - _DISCOUNT)).astype(np.int64), np.ones(len(n), np.int64)])
+                one = np.ones(len(n), np.int64)
+                sums = _summed([_pair(before, class_of.value[after]), _pair(before, CLASSES * one), _pair(after, (CLASSES + 1) * one)],
+                               [(4 * (n - _DISCOUNT)).astype(np.int64), one, one])
                 yield _rows([*_by_bin(*sums, bins)], ["bin", "keys", "counts"])
     return run
 
