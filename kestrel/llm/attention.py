@@ -54,68 +54,88 @@ class AttentionModel:
         self.hidden = np.where(np.arange(LENGTH) > np.arange(CONTEXT, LENGTH)[:, None], -1e9, 0).astype(np.float32)
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        w = self.weights
-        x = w["token"].take(inputs, axis=0) + w["place"]
-        query, key, value = x[:, CONTEXT:] @ w["query"], x @ w["key"], x @ w["value"]
-        attention = (query * np.float32(WIDTH ** -0.5)) @ key.transpose(0, 2, 1)
+        w, d = self.weights, WIDTH
+        x = w["token"].take(inputs, axis=0)
+        x += w["place"]
+        turned = np.empty((*inputs.shape, 3 * d + 1), np.float32)
+        turned[:, :, :-1] = (x.reshape(-1, d) @ np.hstack([w["query"] * np.float32(d ** -0.5), w["key"], w["value"]])).reshape(*inputs.shape, -1)
+        turned[:, :, -1] = 1  # sums up the attention together with the values
+        query, key, value = turned[:, CONTEXT:, :d], turned[:, :, d:2 * d], turned[:, :, 2 * d:]
+        attention = query @ key.transpose(0, 2, 1)
         attention += self.hidden
-        longest = np.sqrt(np.square(query).sum(axis=2).max(initial=0) * np.square(key).sum(axis=2).max(initial=0) / WIDTH)
+        longest = np.sqrt(np.einsum("ntd,ntd->nt", query, query).max(initial=0) * np.einsum("ntd,ntd->nt", key, key).max(initial=0))
         if longest > _SAFE:  # no product of a query and a key is greater
             attention -= attention.max(axis=2, keepdims=True)
         np.exp(attention, out=attention)
-        total = (attention @ np.ones(LENGTH, np.float32))[:, :, None]
-        both = np.concatenate([x[:, CONTEXT:], attention @ value / total], axis=2)
-        mixed = both @ w["mix"] + w["mix_bias"]
+        seen = attention @ value
+        total = seen[:, :, d:]
+        both = np.concatenate([x[:, CONTEXT:], seen[:, :, :d] / total], axis=2).reshape(-1, 2 * d)
+        mixed = both @ w["mix"]
+        mixed += w["mix_bias"]
         mixed /= 1 + np.abs(mixed)
-        return x, query, key, value, attention, total, both, mixed
+        return x, query, key, value[:, :, :d], attention, total, both, mixed
 
-    def log_factors(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Natural log of every target class's probability over its prior one; 0 where the target is -1."""
-        mixed = self._forward(inputs)[-1].reshape(-1, 2 * WIDTH)
+    def _weighted(self, mixed: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each class's logit, and the product of its exponential and its prior."""
         logits = mixed @ self.weights["out"]
         if np.abs(self.weights["out"]).sum(axis=0).max() > _SAFE:  # no logit is greater: mixed lies between -1 and 1
             logits -= logits.max(axis=1, keepdims=True)
+        odds = np.exp(logits)
+        odds *= self.prior.take(inputs[:, CONTEXT:].ravel(), axis=0)
+        return logits, odds
+
+    def log_factors(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Natural log of every target class's probability over its prior one; 0 where the target is -1."""
+        logits, odds = self._weighted(self._forward(inputs)[-1], inputs)
         chosen = logits[np.arange(len(logits)), np.maximum(targets, 0).ravel()]
-        np.exp(logits, out=logits)
-        total = np.einsum("ij,ij->i", logits, self.prior.take(inputs[:, CONTEXT:].ravel(), axis=0))
+        total = odds @ np.ones(odds.shape[1], np.float32)
         return np.where(targets >= 0, (chosen - np.log(total)).reshape(targets.shape), 0)
 
-    def _gradients(self, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
+    def _gradients(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Gradients of all weights; those of ``token`` only for the tokens that occur, which come second."""
         w, d = self.weights, WIDTH
         x, query, key, value, attention, total, both, mixed = self._forward(inputs)
         attention /= total
-        logits = mixed @ w["out"]
-        error = np.exp(logits - logits.max(axis=2, keepdims=True)) * self.prior[inputs[:, CONTEXT:]]
-        error /= error.sum(axis=2, keepdims=True)
-        b, t = np.nonzero(targets >= 0)
-        error[b, t, targets[b, t]] -= 1
-        error *= (targets >= 0)[:, :, None] / np.float32(max(len(b), 1))
-        g = {"out": np.tensordot(mixed, error, ((0, 1), (0, 1)))}
-        back = (error @ w["out"].T) * (1 - np.abs(mixed)) ** 2
-        g["mix"], g["mix_bias"] = np.tensordot(both, back, ((0, 1), (0, 1))), back.sum(axis=(0, 1))
-        back = back @ w["mix"].T
-        to_x = np.zeros_like(x)
-        to_x[:, CONTEXT:] += back[:, :, :d]
+        error, target = self._weighted(mixed, inputs)[1], targets.ravel()
+        at = np.flatnonzero(target >= 0)
+        share = np.float32(1 / max(len(at), 1))
+        error *= (np.where(target >= 0, share, 0) / (error @ np.ones(error.shape[1], np.float32)))[:, None]
+        error[at, target[at]] -= share
+        g = {"out": mixed.T @ error}
+        back = error @ w["out"].T
+        back *= np.square(1 - np.abs(mixed))
+        g["mix"], g["mix_bias"] = both.T @ back, back.sum(axis=0)
+        back = (back @ w["mix"].T).reshape(len(inputs), -1, 2 * d)
         seen = back[:, :, d:]
-        to_value = attention.transpose(0, 2, 1) @ seen
         score = seen @ value.transpose(0, 2, 1)
-        score = attention * (score - (attention * score).sum(axis=2, keepdims=True)) * np.float32(d ** -0.5)
-        to_query, to_key = score @ key, score.transpose(0, 2, 1) @ query
-        g["query"] = np.tensordot(x[:, CONTEXT:], to_query, ((0, 1), (0, 1)))
-        g["key"], g["value"] = (np.tensordot(x, y, ((0, 1), (0, 1))) for y in (to_key, to_value))
-        to_x[:, CONTEXT:] += to_query @ w["query"].T
-        to_x += to_key @ w["key"].T + to_value @ w["value"].T
-        g["place"], g["token"] = to_x.sum(axis=0), np.zeros_like(w["token"])
-        np.add.at(g["token"], inputs, to_x)
-        return g
+        score -= np.einsum("nts,nts->nt", attention, score)[:, :, None]
+        score *= attention
+        to_turned = np.zeros((*inputs.shape, 3 * d), np.float32)
+        to_turned[:, CONTEXT:, :d] = score @ key
+        to_turned[:, :, d:2 * d] = score.transpose(0, 2, 1) @ query
+        to_turned[:, :, 2 * d:] = attention.transpose(0, 2, 1) @ seen
+        to_turned, scale = to_turned.reshape(-1, 3 * d), np.float32(d ** -0.5)
+        g["query"], g["key"], g["value"] = np.hsplit(x.reshape(-1, d).T @ to_turned, 3)
+        g["query"] = g["query"] * scale
+        to_x = (to_turned @ np.hstack([w["query"] * scale, w["key"], w["value"]]).T).reshape(x.shape)
+        to_x[:, CONTEXT:] += back[:, :, :d]
+        g["place"] = to_x.sum(axis=0)
+        order = np.argsort(inputs, axis=None, kind="stable")
+        token = inputs.ravel()[order]
+        first = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
+        g["token"] = np.add.reduceat(to_x.reshape(-1, d)[order], first, axis=0)
+        return g, token[first]
 
     def fit(self, batches: Iterator[tuple[np.ndarray, np.ndarray]], rate: float) -> None:
-        """Adam steps, one for each batch of windows."""
+        """Adam steps, one for each batch of windows; a token's vector moves only in steps that show the token."""
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for t, (inputs, targets) in enumerate(batches, 1):
-            for k, g in self._gradients(inputs, targets).items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                step = rate / (1 - 0.9 ** t) * mean[k] / (np.sqrt(square[k] / (1 - 0.99 ** t)) + 1e-8)
-                self.weights[k] -= step.astype(np.float32)
+            gradients, tokens = self._gradients(inputs, targets)
+            for k, g in gradients.items():
+                own = tokens if k == "token" else slice(None)
+                m, s = mean[k][own], square[k][own]
+                m = m + np.float32(0.1) * (g - m)
+                s = s + np.float32(0.01) * (g * g - s)
+                mean[k][own], square[k][own] = m, s
+                self.weights[k][own] -= np.float32(rate / (1 - 0.9 ** t)) * m / (np.sqrt(s / np.float32(1 - 0.99 ** t)) + np.float32(1e-8))
