@@ -50,7 +50,10 @@ class PartialsStore:
         return self._read("files", self.version(), FILES_SCHEMA)
 
     def merge(self, readings: DataFrame) -> int:
-        """Upsert the typed ``readings`` of not-yet-merged files; returns the new version."""
+        """Upsert the typed ``readings`` of not-yet-merged files; returns the new version.
+
+        Rows without a file name count as one file.
+        """
         current = self.version()
         done = self._read("files", current, FILES_SCHEMA)
         fresh = readings.join(done, readings["source_file"].eqNullSafe(done["source_file"]), "left_anti")
