@@ -4,12 +4,13 @@ import os
 import time
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as g
 from kestrel.operators import links as lk
-from kestrel.operators.xml_links import scan_markup
+from kestrel.operators.xml_links import PAGES_AT_ONCE, scan_batches, scan_markup
 from kestrel.plans import graph as jobs
 from kestrel.sources.pages import split_pages
 
@@ -66,6 +67,18 @@ def test_scan_rules():
     assert scan_markup("") == (None, False)
 
 
+def page_batch(n):
+    return pa.record_batch({"line_id": list(range(n)), "name": [f"P{i}" for i in range(n)], "n_chars": [9] * n,
+                            "html": [f'<div id="bodyContent">t{i}<a href="{i}"/></div>' for i in range(n)]})
+
+
+def test_large_batches_are_scanned_a_few_pages_at_a_time():
+    parts = list(scan_batches(iter([page_batch(1001), page_batch(0)])))
+    assert max(p.num_rows for p in parts) == PAGES_AT_ONCE
+    assert [(r["line_id"], r["name"], r["hrefs"]) for p in parts for r in p.to_pylist()] == [(i, f"P{i}", [str(i)]) for i in range(1001)]
+
+
+
 # Hand-made graph: Z is a ghost, D is dangling, E links only to a ghost, E and F have no in-links.
 GRAPH = {"A": ["B", "B", "C", "Z"], "B": ["C"], "C": ["A", "C"], "D": [], "E": ["Z"], "F": ["D"]}
 
