@@ -78,7 +78,6 @@ def test_large_batches_are_scanned_a_few_pages_at_a_time():
     assert [(r["line_id"], r["name"], r["hrefs"]) for p in parts for r in p.to_pylist()] == [(i, f"P{i}", [str(i)]) for i in range(1001)]
 
 
-
 # Hand-made graph: Z is a ghost, D is dangling, E links only to a ghost, E and F have no in-links.
 GRAPH = {"A": ["B", "B", "C", "Z"], "B": ["C"], "C": ["A", "C"], "D": [], "E": ["Z"], "F": ["D"]}
 

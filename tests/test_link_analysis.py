@@ -10,10 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from kestrel.operators.clusters import clusters
-from kestrel.operators.xml_links import scan_markup
+from kestrel.operators.xml_links import PAGES_AT_ONCE, scan_batches_with_text, scan_markup
 from kestrel.plans import graph as jobs
 from kestrel.plans import search
-from tests.test_graph import GRAPH
+from tests.test_graph import GRAPH, page_batch
 
 
 def _write_dump(spark, folder, lines):
@@ -105,6 +105,12 @@ def test_graph_without_links(spark, tmp_path):
     assert sorted(map(tuple, jobs.hub_authority_scores(spark, folder).collect())) == [("A", 0.0, 0.0), ("B", 0.0, 0.0)]
 
 
+def test_texts_of_large_batches_are_taken_a_few_pages_at_a_time():
+    parts = list(scan_batches_with_text(iter([page_batch(1001), page_batch(0)])))
+    assert max(p.num_rows for p in parts) == PAGES_AT_ONCE
+    assert [(r["hrefs"], r["text"].strip()) for p in parts for r in p.to_pylist()] == [([str(i)], f"t{i}") for i in range(1001)]
+
+
 def test_terms_and_layout_of_the_index(spark, tmp_path):
     folder = _write_dump(spark, tmp_path, [
         _page("A", ["B"], '<p title="no">Ka, ka<b>ren</b> 7</p>ka<!-- hidden -->ren &#233;T&#xE9; é'), _page("B", [], "KA ka_ka ٣"),
