@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from kestrel.sources.readings import type_readings
 
+#: Readings that one task combines, on average at most.
+ROWS_PER_TASK = 1_000_000
+
 
 def clean_daily(raw: DataFrame) -> DataFrame:
     """(station, obs_date, element, value, n_values): one value per station, day and element.
@@ -14,10 +17,17 @@ def clean_daily(raw: DataFrame) -> DataFrame:
     Rows with a quality flag, or without a date or number, are left out. Where reports disagree, the
     value is the mean of the distinct numbers and n_values says how many there were; repeats of a
     report change nothing.
+
+    Few reports are repeated, so combining them before the shuffle would hold nearly all rows of an
+    input split in memory to save little. Rows are dealt out by station, day and element first, to more
+    tasks the more rows there are.
     """
+    spark = raw.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), raw.count() // ROWS_PER_TASK)
     passed = type_readings(raw.where("coalesce(q_flag, '') = ''")).where("obs_date is not null and value is not null")
-    return (passed.select("station", "obs_date", "element", "value").distinct()
-            .groupBy("station", "obs_date", "element").agg(F.avg("value").alias("value"), F.count("*").alias("n_values")))
+    key = ["station", "obs_date", "element"]
+    return (passed.select(*key, "value").repartition(tasks, *key).distinct()
+            .groupBy(*key).agg(F.avg("value").alias("value"), F.count("*").alias("n_values")))
 
 
 def monthly_summary(daily: DataFrame) -> DataFrame:

@@ -39,6 +39,16 @@ def test_conflicting_and_repeated_reports(spark):
     assert [tuple(r) for r in ops.monthly_summary(daily).collect()] == [("A", 1890, 1, None, 15.0, 4.0, 2)]
 
 
+def test_more_readings_are_dealt_to_more_tasks_before_they_are_combined(spark, monkeypatch):
+    monkeypatch.setattr(ops, "ROWS_PER_TASK", 100)
+    raw = spark.range(2000).selectExpr("concat('S', id) station", "concat('189001', 10 + id % 9) obs_date", "concat('T', id % 7) element",
+                                       "string(id) value", "string(null) q_flag", "'f' source_file")
+    daily = ops.clean_daily(raw)
+    plan = daily._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert daily.rdd.getNumPartitions() == 20 and daily.count() == 2000
+
+
 @pytest.mark.parametrize("offset", [0.0, 250.0])
 def test_a_steady_rise_is_found_under_the_seasons(spark, offset):
     rows = [("A", 1880 + y, m, 12.0 * (y + (m - 1) / 12) + 100.0 * (m % 6) + offset) for y in range(20) for m in range(1, 13)] + [("B", 1890, 1, 5.0)]
