@@ -155,6 +155,17 @@ def test_depths_predict_every_example_once_and_repeatably(spark, sf001):
     assert [r[4] for r in first] == ([True, False] if first[0][2] <= first[1][2] else [False, True])
 
 
+def test_depths_do_not_depend_on_the_shuffle_width(spark, sf001):
+    width, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("3", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(sorted(map(tuple, jobs.forest_depth_choice(spark, sf001, (2, 5), num_trees=10).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+    assert found[0] == found[1]
+
+
 def test_presence_in_cells_of_one_kind(spark):
     def slots(lat, lon, month):
         return [lat, lon, "2012", month]
