@@ -23,6 +23,8 @@ from kestrel.plans.dataset import load
 
 #: Tells rows apart, as document ids may be null or repeated; stays with a row up to packing.
 ROW = "_row"
+#: Words whose token ids a worker remembers: few, as the memory stays taken while other steps run.
+PACKING_WORDS = 200_000
 
 
 def _with_rows(docs: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents as pieces of sequences of 1024 tokens."""
-    return pack_pieces(token_pieces(docs, byte_tokenizer())).drop("ids_crc32")
+    return pack_pieces(token_pieces(docs, byte_tokenizer(), most_words=PACKING_WORDS)).drop("ids_crc32")
 
 
 STAGES = [

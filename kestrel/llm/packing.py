@@ -21,24 +21,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.stages import stored
-from kestrel.llm.tokens import encoder_for
+from kestrel.llm.tokens import CACHE_ENTRIES, encoder_for
 from kestrel.llm.words import blocks
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end_id: int = 2,
-                 keep_ids: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 keep_ids: bool = True, id_col: str = "doc_id", text_col: str = "text",
+                 most_words: int = CACHE_ENTRIES) -> DataFrame:
     """Encode every whole text, add ``end_id``, and cut documents longer than ``capacity``.
 
     A row per piece: doc_id, piece (from 0), start (the document's ids before it), length and
     ids_crc32, and ids if ``keep_ids``. Only the first piece of a cut document may be shorter than
     ``capacity``. part and nth number the pieces of each length within a task. A null or empty
-    text is one piece of one id.
+    text is one piece of one id. A worker remembers the ids of up to ``most_words`` words, also
+    after its task; fewer take less memory and more time.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = encoder_for(tokenizer.value), TaskContext.get().partitionId(), defaultdict(int)
+        encoder, part, seen = encoder_for(tokenizer.value, most_words), TaskContext.get().partitionId(), defaultdict(int)
         names = ["doc_id", "piece", "start", "length", "ids_crc32", "nth"]
         for batch in batches:
             for block in blocks(batch, "text"):

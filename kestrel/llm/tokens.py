@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 #: Split pattern of the byte-level BPE vocabulary.
 PIECE_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Distinct words a worker remembers before it starts over; bounds its memory.
+#: Distinct words a worker remembers before it starts over, if not told otherwise; bounds its memory.
 CACHE_ENTRIES = 800_000
 
 #: Marks that often end a word; each is a piece of its own there.
@@ -42,6 +42,7 @@ class BpeEncoder(dict):
 
     def __init__(self, tokenizer_json: str) -> None:
         super().__init__()
+        self.most_words = CACHE_ENTRIES
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark tasks already fill the cores
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
@@ -78,7 +79,7 @@ class BpeEncoder(dict):
             pieces = _PIECES.findall(" " + chunk)
             ids = self._piece(pieces[0]) if len(pieces) == 1 else self._pieces(" " + chunk)
         if len(chunk) < 32:
-            if len(self) >= CACHE_ENTRIES:
+            if len(self) >= self.most_words:
                 self.clear()
             self[chunk] = ids
         return ids
@@ -101,12 +102,13 @@ class BpeEncoder(dict):
 _ENCODERS: dict[int, BpeEncoder] = {}
 
 
-def encoder_for(tokenizer_json: str) -> BpeEncoder:
-    """This worker's encoder for a tokenizer, kept between tasks so its words stay known."""
+def encoder_for(tokenizer_json: str, most_words: int = CACHE_ENTRIES) -> BpeEncoder:
+    """This worker's encoder for a tokenizer, kept between tasks so its words stay known, ``most_words`` at most."""
     key = hash(tokenizer_json)
     if key not in _ENCODERS:
         _ENCODERS.clear()
         _ENCODERS[key] = BpeEncoder(tokenizer_json)
+    _ENCODERS[key].most_words = most_words
     return _ENCODERS[key]
 
 

@@ -23,7 +23,7 @@ from kestrel.llm.embedding_duplicates import near_duplicate_vectors
 from kestrel.llm.language_model import read_ranks, score_texts, subword_encoder
 from kestrel.llm.near_duplicates import near_duplicates
 from kestrel.llm.token_store import read_token_store, write_token_store
-from kestrel.llm.tokens import BpeEncoder, read_tokenizer
+from kestrel.llm.tokens import BpeEncoder, encoder_for, read_tokenizer
 from kestrel.llm.words import split_words
 from kestrel.session import new_run_dir
 
@@ -161,6 +161,14 @@ def test_encoder_equals_the_library(tokenizer):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_encoder_remembers_no_more_words_than_asked(tokenizer):
+    texts = [" ".join(f"word{'abcdefghij'[i]}{'klmnopqrst'[k]}" for i in range(10)) for k in range(10)]
+    expected = [BpeEncoder(tokenizer).encode(t) for t in texts]
+    encoder = encoder_for(tokenizer, 7)
+    assert [encoder.encode(t) for t in texts] == expected and len(encoder) <= 7
+    assert encoder_for(tokenizer) is encoder and [encoder.encode(t) for t in texts] == expected and len(encoder) > 7
+
+
 def test_token_store_round_trip(spark, tokenizer):
     rnd, library = random.Random(7), Tokenizer.from_str(tokenizer)
     texts = ODD + [_text(rnd, rnd.randint(1, 300)) for _ in range(60)]
