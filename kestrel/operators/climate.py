@@ -11,6 +11,11 @@ from kestrel.sources.readings import type_readings
 ROWS_PER_TASK = 1_000_000
 
 
+def tasks_for(readings: DataFrame) -> int:
+    """Tasks to combine the rows in: the shuffle partitions, or more if there are more rows than these can take."""
+    return max(int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")), readings.count() // ROWS_PER_TASK)
+
+
 def clean_daily(raw: DataFrame) -> DataFrame:
     """(station, obs_date, element, value, n_values): one value per station, day and element.
 
@@ -22,23 +27,27 @@ def clean_daily(raw: DataFrame) -> DataFrame:
     input split in memory to save little. Rows are dealt out by station, day and element first, to more
     tasks the more rows there are.
     """
-    spark = raw.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), raw.count() // ROWS_PER_TASK)
     passed = type_readings(raw.where("coalesce(q_flag, '') = ''")).where("obs_date is not null and value is not null")
     key = ["station", "obs_date", "element"]
-    return (passed.select(*key, "value").repartition(tasks, *key).distinct()
+    return (passed.select(*key, "value").repartition(tasks_for(raw), *key).distinct()
             .groupBy(*key).agg(F.avg("value").alias("value"), F.count("*").alias("n_values")))
 
 
-def monthly_summary(daily: DataFrame) -> DataFrame:
+def monthly_summary(daily: DataFrame, tasks: int | None = None) -> DataFrame:
     """Mean low, mean high and total precipitation per station and month of ``clean_daily`` rows.
 
     A mean or total is null in a month without such values; n_days counts the days with any.
+
+    Each month's rows are brought together first, in ``tasks`` tasks (by default, as many as suit the
+    rows): combining days inside each input split would hold most of its rows in memory.
     """
     elements = ("TMIN", "TMAX", "PRCP")
-    days = (daily.where(F.col("element").isin(*elements)).groupBy("station", "obs_date")
+    month = ["station", "year", "month"]
+    days = (daily.where(F.col("element").isin(*elements))
+            .select("station", F.year("obs_date").alias("year"), F.month("obs_date").alias("month"), "obs_date", "element", "value")
+            .repartition(tasks or tasks_for(daily), *month).groupBy(*month, "obs_date")
             .agg(*(F.max(F.when(F.col("element") == e, F.col("value"))).alias(e) for e in elements)))
-    return (days.groupBy("station", F.year("obs_date").alias("year"), F.month("obs_date").alias("month"))
+    return (days.groupBy(*month)
             .agg(F.avg("TMIN").alias("mean_tmin"), F.avg("TMAX").alias("mean_tmax"), F.sum("PRCP").alias("total_prcp"),
                  F.count("*").alias("n_days")))
 

@@ -49,6 +49,16 @@ def test_more_readings_are_dealt_to_more_tasks_before_they_are_combined(spark, m
     assert daily.rdd.getNumPartitions() == 20 and daily.count() == 2000
 
 
+def test_months_are_brought_together_before_their_days_are_combined(spark, monkeypatch):
+    monkeypatch.setattr(ops, "ROWS_PER_TASK", 100)
+    daily = spark.range(2000).selectExpr("concat('S', id % 50) station", "date_add(date'1890-01-01', int(id)) obs_date",
+                                         "'TMAX' element", "double(id) value")
+    monthly = ops.monthly_summary(daily)
+    plan = monthly._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert monthly.rdd.getNumPartitions() == 20 and sum(r.n_days for r in monthly.collect()) == 2000
+
+
 @pytest.mark.parametrize("offset", [0.0, 250.0])
 def test_a_steady_rise_is_found_under_the_seasons(spark, offset):
     rows = [("A", 1880 + y, m, 12.0 * (y + (m - 1) / 12) + 100.0 * (m % 6) + offset) for y in range(20) for m in range(1, 13)] + [("B", 1890, 1, 5.0)]
