@@ -29,7 +29,8 @@ def monthly_climate_job(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def station_temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each station warmed or cooled, in tenths of a degree per decade."""
-    return ops.temperature_trends(ops.monthly_summary(clean_daily_readings(spark, data_dir)))
+    raw = load(spark, data_dir, "readings")
+    return ops.temperature_trends(ops.monthly_summary(ops.clean_daily(raw), ops.tasks_for(raw)))
 
 
 CLEAN_DAILY_SQL = f"""
