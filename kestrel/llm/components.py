@@ -24,12 +24,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionAll(least.select("hi", F.col("m").alias("lo")))
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one link at most to a smaller one, which has none itself."""
+    ends = edges.select(F.col("hi").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionAll(
+        edges.select("lo", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return not nodes.agg(F.max(F.col("down") + F.col("up") > 1)).first()[0]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for every node of ``edges`` (two id columns).
 
     ``component`` is the smallest id reachable. Links of a node to itself and
-    null ids are ignored; the steps stop once the links no longer change, when
-    every node points straight at its component's smallest id. Minima are
+    null ids are ignored; the steps stop as soon as every node points straight
+    at its component's smallest id, so links that do so already need none. Minima are
     pre-aggregated and the joins back can be split by adaptive execution, so a
     node with very many links does not end up in one task.
     """
@@ -37,12 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = (edges.where(F.col(a) != F.col(b))
              .select(F.greatest(a, b).cast("long").alias("hi"), F.least(a, b).cast("long").alias("lo")).distinct())
     edges = stored(edges, "links")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
+    while not _settled(edges):
         edges = stored(_small_star(_large_star(edges).distinct()).distinct(), "links")
     roots = edges.select(F.col("lo").alias("id")).distinct()
     return (edges.select(F.col("hi").alias("id"), F.col("lo").alias("component"))

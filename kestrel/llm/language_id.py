@@ -153,10 +153,11 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
               .mapInArrow(run, "lang string, x binary").toArrow())
     if not sample.num_rows:
         return LanguageModel({}, [], np.zeros((len(SIZES) << BITS, 0)), np.zeros(0))
-    order = np.lexsort((sample["x"].to_numpy(), sample["lang"].to_numpy()))  # the same model for any row order
-    sample = sample.take(pa.array(order))
-    x = np.frombuffer(b"".join(sample["x"].to_pylist()), np.float32).reshape(sample.num_rows, -1)
-    return train(x, sample["lang"].to_pylist())
+    x, langs = np.empty((sample.num_rows, len(SIZES) << BITS), np.float32), sample["lang"].to_numpy()
+    for row, own in zip(x, sample["x"]):  # no Python object for each row, whose memory would stay taken
+        row[:] = np.frombuffer(own.as_buffer(), np.float32)
+    order = np.lexsort((x.view(f"S{x.strides[0]}").ravel(), langs))  # the same model for any row order
+    return train(x[order], langs[order].tolist())
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

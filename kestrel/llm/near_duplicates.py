@@ -216,7 +216,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _likely(percent), "bucket long, tile_a int, tile_b int, id long, partners array<long>")
     more = in_groups(stored(likely, "candidates").join(sets, "id"), tile).mapInArrow(
         _links_in_tiles(percent), "a long, b long")
-    components = connected_components(links.unionAll(more))
+    components = connected_components(known.unionAll(more))
     return (copies.join(components.withColumnRenamed("id", "class"), "class", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "class").alias("component_id"))
             .withColumn("kept", F.col(id_col) == F.col("component_id")))

@@ -16,12 +16,13 @@ import pytest
 from tokenizers import Tokenizer
 
 from kestrel.llm import near_duplicates as near_duplicates_
-from kestrel.llm import language_id, language_model, packing, pseudonyms, secrets, toxicity
+from kestrel.llm import components, language_id, language_model, packing, pseudonyms, secrets, toxicity
 from kestrel.llm.components import connected_components
 from kestrel.llm.decontamination import common_subsequence, find_benchmark_passages
 from kestrel.llm.embedding_duplicates import near_duplicate_vectors
 from kestrel.llm.language_model import read_ranks, score_texts, subword_encoder
 from kestrel.llm.near_duplicates import near_duplicates
+from kestrel.llm.stages import stored
 from kestrel.llm.token_store import read_token_store, write_token_store
 from kestrel.llm.tokens import BpeEncoder, encoder_for, read_tokenizer
 from kestrel.llm.words import split_words
@@ -60,6 +61,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
 
 
+def test_links_to_the_smallest_node_need_no_further_step(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, label: written.append(label) or stored(df, label))
+    links = spark.createDataFrame([(3, 1), (1, 5), (8, 7), (5, 1)], "a long, b long")
+    assert sorted(map(tuple, connected_components(links).collect())) == [(1, 1), (3, 1), (5, 1), (7, 7), (8, 7)]
+    assert len(written) == 1
+
+
 @pytest.mark.parametrize("common", [0.0, 0.9])  # sets that are shared count as common, or none does
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, common):
     monkeypatch.setattr(near_duplicates_, "COMMON_SET", common)
